@@ -22,12 +22,19 @@ from relata.operators import deliveries as dlv
 from relata.operators import ingest
 from relata.operators.validation import layout_validation, malformed_line_report, unparsed_cells
 from relata.plans import pipeline
-from relata.plans.supplied import _wide
 from relata.operators.star import build_location_dim
+from relata.plans.supplied import _wide
 from relata.sources.reports import block_lines, scan_text_lines
 from relata.sources.scratch import scratch_path
 from relata.sources.sinks import write_parquet, write_parquet_roundtrip
-from relata.sources.tables import PLACE_REGIONS, REPORT_FILES, REPORT_LAYOUTS, read_table
+from relata.sources.tables import (
+    PLACE_REGIONS,
+    REPORT_FILES,
+    REPORT_LAYOUTS,
+    read_table,
+    table_stream_source,
+)
+from relata.streaming import deliveries as streaming
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,3 +283,46 @@ def region_totals_by_agency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the streaming regional totals: newest values summed per agency, region
     and year."""
     return dlv.region_totals_by_agency(_newest(spark, folder), _regions(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming
+
+
+def report_stream_ingest_job(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Stream the deliveries into silver (run twice: the rerun resumes from the checkpoint and
+    adds nothing) and return the silver table read back."""
+    root = root or scratch_path(spark, "silver-stream")
+    source = table_stream_source(folder, REPORT_FILES)
+    for _ in range(2):
+        streaming.ingest_report_stream(
+            spark,
+            source,
+            _layouts(spark, folder),
+            f"{root}/silver",
+            f"{root}/skipped_deliveries",
+            f"{root}/checkpoint",
+        )
+    return spark.read.parquet(f"{root}/silver")
+
+
+def streaming_region_totals_job(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Keep regional totals current over the delivery stream; return the final totals."""
+    root = root or scratch_path(spark, "totals-stream")
+    streaming.stream_region_totals(
+        spark,
+        table_stream_source(folder, REPORT_FILES),
+        _layouts(spark, folder),
+        _regions(spark, folder),
+        f"{root}/newest_values",
+        f"{root}/region_totals",
+        f"{root}/checkpoint",
+    )
+    totals = spark.read.schema(
+        "region string, year int, total_mvi_deaths double, agency string"
+    ).parquet(f"{root}/region_totals")
+    return totals.select("agency", "region", "year", "total_mvi_deaths")

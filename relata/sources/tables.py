@@ -28,3 +28,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Any saved layer, read with its stored column names and types."""
     return spark.read.parquet(path)
+
+
+def table_stream_source(folder: str, name: str) -> str:
+    """A path pattern matching exactly the table ``name`` of ``folder``, usable as a file
+    stream source (which needs a folder or a glob, not a single file)."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
