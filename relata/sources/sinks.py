@@ -59,11 +59,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     cleaned.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# On read, only an unquoted empty field is a null; a quoted empty field ("") is an empty
+# string. Spark maps a field to null when it equals nullValue, so reads use a marker that
+# report text never holds, and empty strings keep their own meaning.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv(df_schema, spark, path: str) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with the declared schema."""
+    options = {**CSV_OPTIONS, "nullValue": _READ_NULL_MARKER, "emptyValue": ""}
     return (
         spark.read.schema(df_schema)
-        .options(**CSV_OPTIONS)
+        .options(**options)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
