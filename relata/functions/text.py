@@ -21,7 +21,12 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202f\\u205f\\u3000]"
 )
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one literal set, for character-set trimming.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A footnote marker: optional white space, then one or more digits in parentheses. Digits are
 # Unicode decimal digits, as in Python's re module.
 _FOOTNOTE_PATTERN = f"(?U){WHITESPACE_CLASS}*\\(\\d+\\)"
@@ -34,14 +39,18 @@ def _col(c: Column | str) -> Column:
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner white space stays.
 
-    ``F.trim`` only removes ASCII spaces, which would leave tabs and no-break spaces behind.
+    A character-set trim over the full white-space set: plain ``F.trim`` only removes ASCII
+    spaces, which would leave tabs and no-break spaces behind.
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
-def nullify_sentinels(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Strip the text and turn the report's missing-value markers into null."""
-    s = strip_whitespace(c)
+def nullify_sentinels(
+    c: Column | str, tokens: Sequence[str] = NULL_TOKENS, stripped: bool = False
+) -> Column:
+    """Strip the text (unless ``stripped`` says it already is) and turn the report's
+    missing-value markers into null."""
+    s = _col(c) if stripped else strip_whitespace(c)
     return F.when(~s.isin(*tokens), s)
 
 
@@ -59,9 +68,11 @@ def safe_cast_double(c: Column | str, pattern: str = NUMBER_PATTERN) -> Column:
     return F.when(s.rlike(pattern), s.try_cast("double"))
 
 
-def parse_measure(c: Column | str, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def parse_measure(
+    c: Column | str, tokens: Sequence[str] = NULL_TOKENS, stripped: bool = False
+) -> Column:
     """The full cell rule: strip, sentinel test, separator rewrite, guarded parse."""
-    return safe_cast_double(normalize_locale_number(nullify_sentinels(c, tokens)))
+    return safe_cast_double(normalize_locale_number(nullify_sentinels(c, tokens, stripped)))
 
 
 def strip_footnote_markers(c: Column | str) -> Column:

@@ -68,12 +68,15 @@ def bind_positional_schema(
     ``keep`` lists columns of ``lines`` carried along besides file_id and line_no.
     """
     keep = keep or []
-    fields = stripped_fields(F.col("line"), layout)
-    return lines.select(
+    split = lines.select("file_id", "line_no", *keep, raw_fields(F.col("line"), layout).alias("_f"))
+    return split.select(
         "file_id",
         "line_no",
         *keep,
-        *[F.get(fields, i).alias(name) for i, name in enumerate(layout.field_names)],
+        *[
+            strip_whitespace(F.get(F.col("_f"), i)).alias(name)
+            for i, name in enumerate(layout.field_names)
+        ],
     )
 
 
@@ -86,7 +89,10 @@ def clean_measure_columns(
         "file_id",
         "line_no",
         *keep,
-        *[parse_measure(F.col(c), layout.null_tokens).alias(c) for c in layout.measure_columns],
+        *[
+            parse_measure(F.col(c), layout.null_tokens, stripped=True).alias(c)
+            for c in layout.measure_columns
+        ],
     )
 
 
@@ -107,7 +113,10 @@ def parse_block_lines(
     return bound.select(
         *SILVER_KEYS,
         strip_footnote_markers(F.col(layout.key_column)).alias("location"),
-        *[parse_measure(F.col(c), layout.null_tokens).alias(c) for c in layout.measure_columns],
+        *[
+            parse_measure(F.col(c), layout.null_tokens, stripped=True).alias(c)
+            for c in layout.measure_columns
+        ],
         *keep,
     )
 

@@ -38,9 +38,24 @@ def split_lines(text: Column) -> Column:
     )
 
 
+def spread(report_files: DataFrame) -> DataFrame:
+    """Give a small batch of deliveries at least one partition per core.
+
+    Decoding and parsing are CPU-bound per file. A large input already arrives in many splits
+    and is returned unchanged (no shuffle); only an input read as fewer partitions than the
+    cluster has cores is redistributed, which is cheap precisely because it is small.
+    """
+    if report_files.isStreaming:
+        return report_files
+    cores = report_files.sparkSession.sparkContext.defaultParallelism
+    if report_files.rdd.getNumPartitions() >= cores:
+        return report_files
+    return report_files.repartition(cores)
+
+
 def scan_text_lines(report_files: DataFrame) -> DataFrame:
     """One row per line of every delivery: file_id, source_file, line_no (from 0), line."""
-    return report_files.select(
+    return spread(report_files).select(
         "file_id",
         "source_file",
         F.posexplode(split_lines(decode_body(F.col("body")))).alias("line_no", "line"),
@@ -79,14 +94,23 @@ def block_lines(
     columns to carry along (for example ``agency`` or ``year_curr``).
     """
     keep = keep or []
-    framed = attach_layouts(report_files, report_layouts)
-    lines = split_lines(decode_body(F.col("body")))
+    framed = attach_layouts(spread(report_files), report_layouts)
+    # Lines are computed once per body in their own projection; the slice then reads them.
+    split = framed.select(
+        "file_id",
+        "source_file",
+        "first_line",
+        "end_line",
+        *keep,
+        split_lines(decode_body(F.col("body"))).alias("_lines"),
+    )
+    lines = F.col("_lines")
     start = F.greatest(F.col("first_line"), F.lit(0))
     length = F.least(F.col("end_line"), F.size(lines)) - start
     block = F.when(length > 0, F.slice(lines, start + 1, length)).otherwise(
         F.array().cast("array<string>")
     )
-    exploded = framed.select(
+    exploded = split.select(
         "file_id",
         "source_file",
         *keep,
