@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from relata.config import DEFAULT_STAR
 from relata.functions.text import cast_year_label, is_total
-from relata.operators import analytics, quality, reporting, star as star_ops
+from relata.operators import analytics, quality, reporting
+from relata.operators import star as star_ops
+from relata.plans import gold_sql
 from relata.sources.sinks import write_csv_roundtrip, write_facts_partitioned, write_star
 from relata.sources.scratch import scratch_path
 from relata.sources.tables import PLACE_REGIONS, WIDE_STATS, read_table
@@ -261,3 +263,27 @@ def mvi_component_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def variation_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.variation_check(_wide(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# SQL over the written gold layer
+
+
+def _written_gold(spark: SparkSession, folder: str, root: str | None) -> str:
+    root = root or scratch_path(spark, "gold")
+    write_star(supplied_star(spark, folder), root)
+    return root
+
+
+def gold_sql_top_locations_job(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Write the star, then ask for the top five 2025 rates in SQL over its Parquet folders."""
+    return gold_sql.top_locations_sql(spark, _written_gold(spark, folder, root))
+
+
+def gold_sql_region_totals_job(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Write the star, then total deaths per region and year in SQL over its Parquet folders."""
+    return gold_sql.region_totals_sql(spark, _written_gold(spark, folder, root))

@@ -222,3 +222,15 @@ def test_quantiles_within_tolerance(spark, data_root):
             target = next(i for i, v in enumerate(vals) if i + 1 >= q * n)
             ranks = [i for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1
+
+
+def test_sql_over_gold_matches_dataframe_queries(spark, data_root, out_dir):
+    base = str(data_root / "odd")
+    top = supplied.gold_sql_top_locations_job(spark, base, root=out_dir)
+    assert [tuple(r) for r in top.collect()] == [
+        tuple(r) for r in supplied.top_locations_by_metric_job(spark, base).collect()
+    ]
+    totals = supplied.gold_sql_region_totals_job(spark, base, root=out_dir)
+    assert [tuple(r) for r in totals.collect()] == [
+        tuple(r) for r in supplied.region_totals_by_year_job(spark, base).collect()
+    ]
