@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relata.config import DEFAULT_STAR, StarDefinition
-from relata.operators.star import region_lookup, unpivot_prev_curr
+from relata.operators.star import region_lookup
 
 VALUE_KEYS = ["agency", "location", "metric_code", "year"]
 
@@ -126,52 +126,89 @@ def distinct_locations_approx(silver: DataFrame, rsd: float = 0.005) -> DataFram
     )
 
 
-def delivery_values(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
-    """One row per silver row, metric and year with what decides which value is newest.
+ROW_KEYS = ["agency", "location", "year"]
+DECISION = ["edition", "received_at", "file_id", "line_no"]
+
+
+def delivery_rows(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """One row per silver row and year of its edition, with every metric's value for that year.
 
-    ``silver`` must carry ``agency`` and ``received_at``. Columns: agency, location,
-    metric_code, year, value, file_id, edition (year_curr), received_at, line_no.
+    ``silver`` must carry ``agency`` and ``received_at``. Columns: agency, location, year,
+    edition (year_curr), received_at, file_id, line_no, then one column per metric. All metrics
+    of a line share one delivery, so choosing the newest line per (agency, location, year)
+    chooses the newest value of every metric at once, over a seventh of the long rows.
     """
-    keys = ["agency", "location", "file_id", "line_no", "received_at", "year_curr"]
-    long = unpivot_prev_curr(silver, keys, star)
-    return long.select(
+    sides = [
+        F.struct(
+            F.col(f"year_{side}").cast("int").alias("year"),
+            *[F.col(f"{m}_{side}").cast("double").alias(m) for m in star.metrics],
+        )
+        for side in ("prev", "curr")
+    ]
+    exploded = silver.select(
         "agency",
         "location",
-        "metric_code",
-        F.col("year").cast("int").alias("year"),
-        "value",
-        "file_id",
         F.col("year_curr").alias("edition"),
         "received_at",
+        "file_id",
         "line_no",
+        F.inline(F.array(*sides)),
     )
+    return exploded.select(*ROW_KEYS, *DECISION, *star.metrics)
 
 
-def newest_values(values: DataFrame) -> DataFrame:
-    """Per (agency, location, metric_code, year) the value of the newest delivery.
+def newest_rows(rows: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Per (agency, location, year) the line of the newest delivery, in :func:`delivery_rows`
+    shape.
 
     Newest means the largest edition, then the latest arrival, then the largest file_id; within
-    it the smallest line_no. The value itself may be null and still wins. Taking a max over a
-    struct is order-independent, so merging deliveries one at a time or all at once agrees.
+    it the smallest line_no. Its values win even when null. A max over a struct does not
+    depend on the order rows arrive in, so merging deliveries one at a time, in any order, or
+    all at once gives the same rows, and it aggregates partially before the shuffle.
     """
     rank = F.struct(
         "edition",
         "received_at",
         "file_id",
         (-F.col("line_no")).alias("_neg_line"),
-        "value",
         "line_no",
+        *star.metrics,
     )
-    return values.groupBy(*VALUE_KEYS).agg(F.max(rank).alias("_w")).select(
-        *VALUE_KEYS,
-        F.col("_w.value").alias("value"),
-        F.col("_w.file_id").alias("file_id"),
-        F.col("_w.edition").alias("edition"),
-        F.col("_w.received_at").alias("received_at"),
-        F.col("_w.line_no").alias("line_no"),
+    return rows.groupBy(*ROW_KEYS).agg(F.max(rank).alias("_w")).select(
+        *ROW_KEYS, *[F.col(f"_w.{c}").alias(c) for c in [*DECISION, *star.metrics]]
     )
 
 
+def as_values(rows: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Rows of :func:`delivery_rows` shape as one row per metric: agency, location,
+    metric_code, year, value, file_id, edition, received_at, line_no."""
+    cells = F.array(
+        *[F.struct(F.lit(m).alias("metric_code"), F.col(m).alias("value")) for m in star.metrics]
+    )
+    exploded = rows.select(*ROW_KEYS, *DECISION, F.inline(cells))
+    return exploded.select(
+        "agency",
+        "location",
+        "metric_code",
+        "year",
+        "value",
+        "file_id",
+        "edition",
+        "received_at",
+        "line_no",
+    )
+
+
+def delivery_values(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Every silver value with what decides whether it is newest, one row per metric and year."""
+    return as_values(delivery_rows(silver, star), star)
+
+
+def newest_values(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Per (agency, location, metric_code, year) the value of the newest delivery."""
+    return as_values(newest_rows(delivery_rows(silver, star), star), star)
+
+
 def national_series_by_year(newest: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
     """Each agency's national total per metric and year, from the newest edition."""
     return newest.where(F.col("location") == star.total_label).select(
@@ -180,18 +217,21 @@ def national_series_by_year(newest: DataFrame, star: StarDefinition = DEFAULT_ST
 
 
 def year_over_year_change(newest: DataFrame) -> DataFrame:
-    """Per agency, location and metric: each year against the year before."""
-    cur = newest.select(*VALUE_KEYS, "value")
-    prev = newest.select(
-        "agency",
-        "location",
-        "metric_code",
-        (F.col("year") + 1).alias("year"),
-        F.col("value").alias("prev_value"),
-    )
-    joined = cur.join(prev, VALUE_KEYS)
+    """Per agency, location and metric: each year against the year before.
+
+    A window over each (agency, location, metric) ordered by year pairs every year with the
+    one before it; a group holds one row per year, so its size is bounded by the years
+    covered, not by the data.
+    """
+    by_year = Window.partitionBy("agency", "location", "metric_code").orderBy("year")
+    paired = newest.select(
+        *VALUE_KEYS,
+        "value",
+        F.lag("year").over(by_year).alias("_prev_year"),
+        F.lag("value").over(by_year).alias("prev_value"),
+    ).where(F.col("_prev_year") == F.col("year") - 1)
     change = F.col("value") - F.col("prev_value")
-    return joined.select(
+    return paired.select(
         *VALUE_KEYS,
         "prev_value",
         "value",
@@ -237,31 +277,54 @@ def region_totals_by_agency(
 def edition_revision_diff(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
     """Values an agency's next edition revised for the same location, metric and year.
 
-    Per (agency, edition, location) the latest delivery's smallest line counts. The current
-    year of edition E is matched with the previous year of edition E + 1 by an equi-join on
-    (agency, location, metric, year).
+    Per (agency, edition, location) the latest delivery's smallest line counts; one
+    aggregation picks it with all its values. A window over each (agency, location) ordered by
+    edition then pairs edition E with the next one: when that is E + 1 and its earlier year is
+    E's current year, their values for that year are compared. A group holds one row per
+    edition, so no group grows with the data.
     """
-    values = delivery_values(silver, star)
-    chosen = values.groupBy("agency", "edition", "location", "metric_code", "year").agg(
+    prev = F.struct(*[F.col(f"{m}_prev").alias(m) for m in star.metrics])
+    curr = F.struct(*[F.col(f"{m}_curr").alias(m) for m in star.metrics])
+    chosen = silver.groupBy("agency", F.col("year_curr").alias("edition"), "location").agg(
         F.max(
             F.struct(
-                "received_at", "file_id", (-F.col("line_no")).alias("_neg_line"), "value"
+                "received_at",
+                "file_id",
+                (-F.col("line_no")).alias("_neg_line"),
+                "year_prev",
+                "year_curr",
+                prev.alias("prev"),
+                curr.alias("curr"),
             )
         ).alias("_w")
     )
-    cells = chosen.select(
-        "agency", "edition", "location", "metric_code", "year", F.col("_w.value").alias("value")
-    )
-    first = cells.where(F.col("year") == F.col("edition")).select(
-        "agency", "location", "metric_code", "year",
-        (F.col("edition") + 1).alias("_next_edition"), F.col("value").alias("first_value"),
+    by_edition = Window.partitionBy("agency", "location").orderBy("edition")
+    following = F.lead(
+        F.struct("edition", F.col("_w.year_prev").alias("year_prev"), F.col("_w.prev").alias("prev"))
+    ).over(by_edition)
+    paired = chosen.select(
+        "agency",
+        "location",
+        "edition",
+        F.col("_w.year_curr").alias("year"),
+        F.col("_w.curr").alias("first"),
+        following.alias("_next"),
+    ).where(
+        (F.col("_next.edition") == F.col("edition") + 1)
+        & (F.col("_next.year_prev") == F.col("year"))
     )
-    revised = cells.select(
-        "agency", "location", "metric_code", "year",
-        F.col("edition").alias("_next_edition"), F.col("value").alias("revised_value"),
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("metric_code"),
+                F.col(f"first.{m}").alias("first_value"),
+                F.col(f"_next.prev.{m}").alias("revised_value"),
+            )
+            for m in star.metrics
+        ]
     )
-    joined = first.join(revised, ["agency", "location", "metric_code", "year", "_next_edition"])
-    return joined.where(
+    exploded = paired.select("agency", "location", F.col("year").cast("int").alias("year"), F.inline(cells))
+    return exploded.where(
         F.col("first_value").isNotNull()
         & F.col("revised_value").isNotNull()
         & (F.col("first_value") != F.col("revised_value"))

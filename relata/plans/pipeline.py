@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from relata.config import DEFAULT_LAYOUT, DEFAULT_STAR, ReportLayout, StarDefinition
 from relata.functions.text import is_total
-from relata.operators.deliveries import VALUE_KEYS, delivery_values, newest_values
+from relata.operators.deliveries import DECISION, ROW_KEYS, as_values, delivery_rows, newest_rows
 from relata.operators.ingest import deliveries_without_layout, report_to_silver
 from relata.operators.star import (
     assign_surrogate_keys,
@@ -158,35 +158,35 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         raise
 
 
-NEWEST_COLUMNS = [*VALUE_KEYS, "value", "file_id", "edition", "received_at", "line_no"]
-
-
 def merge_newest_values(
     store: str, silver: DataFrame, star: StarDefinition = DEFAULT_STAR
 ) -> DataFrame:
     """Merge silver rows (with agency and received_at) into the newest-value table at
-    ``store`` and return the table read back.
+    ``store`` and return its values, one row per agency, location, metric and year.
 
-    The table is partitioned by agency. Only agencies present in the new rows are read,
-    merged and rewritten (dynamic partition overwrite); others are left untouched. The merged
-    rows are written to the checkpoint folder first, so the rewrite never reads the files it
-    replaces. Merging the same deliveries again changes nothing.
+    The table keeps the newest line per (agency, location, year) with all its metric values
+    and is partitioned by agency. Only agencies present in the new rows are read, merged and
+    rewritten (dynamic partition overwrite); others are left untouched. The merged rows are
+    written to the checkpoint folder first, so the rewrite never reads the files it replaces.
+    Merging the same deliveries again changes nothing.
     """
     spark = silver.sparkSession
-    incoming = delivery_values(silver, star).select(*NEWEST_COLUMNS)
+    columns = [*ROW_KEYS, *DECISION, *star.metrics]
+    incoming = delivery_rows(silver, star).select(*columns)
     existing = _read_or_none(spark, store, incoming.schema)
     if existing is not None:
         touched = incoming.select("agency").distinct()
-        current = existing.join(touched, "agency", "left_semi").select(*NEWEST_COLUMNS)
+        current = existing.join(touched, "agency", "left_semi").select(*columns)
         incoming = incoming.unionByName(current)
-    merged = materialize(newest_values(incoming).select(*NEWEST_COLUMNS), "newest-values")
+    merged = materialize(newest_rows(incoming, star).select(*columns), "newest-rows")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("agency")
         .parquet(store)
     )
-    return spark.read.schema(incoming.schema).parquet(store).select(*NEWEST_COLUMNS)
+    stored = spark.read.schema(incoming.schema).parquet(store).select(*columns)
+    return as_values(stored, star)
 
 
 def merge_location_dim(

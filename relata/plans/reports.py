@@ -25,7 +25,7 @@ from relata.plans import pipeline
 from relata.operators.star import build_location_dim
 from relata.plans.supplied import _wide
 from relata.sources.reports import block_lines, scan_text_lines
-from relata.sources.scratch import scratch_path
+from relata.sources.scratch import materialize, scratch_path
 from relata.sources.sinks import write_parquet, write_parquet_roundtrip
 from relata.sources.tables import (
     PLACE_REGIONS,
@@ -246,8 +246,7 @@ def edition_revision_diff_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _newest(spark: SparkSession, folder: str) -> DataFrame:
-    silver = _silver(spark, folder, keep=["agency", "received_at"])
-    return dlv.newest_values(dlv.delivery_values(silver))
+    return dlv.newest_values(_silver(spark, folder, keep=["agency", "received_at"]))
 
 
 def incremental_star_upsert_job(
@@ -260,7 +259,8 @@ def incremental_star_upsert_job(
     ``cutoff``, then all of them (the earlier ones again, which changes nothing)."""
     root = root or scratch_path(spark, "newest-values")
     store = f"{root}/newest_values"
-    silver = _silver(spark, folder, keep=["agency", "received_at"])
+    # Silver is parsed once and written; both merges read the written rows.
+    silver = materialize(_silver(spark, folder, keep=["agency", "received_at"]), "silver")
     early = silver.where(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
     pipeline.merge_newest_values(store, early)
     merged = pipeline.merge_newest_values(store, silver)

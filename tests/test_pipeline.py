@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relata.operators import ingest
-from relata.operators.deliveries import delivery_values, newest_values, region_totals_by_agency
+from relata.operators.deliveries import newest_values, region_totals_by_agency
 from relata.plans import pipeline, reports, supplied
 from relata.sources.sinks import write_csv_roundtrip, write_facts_partitioned, write_parquet
 from relata.streaming import deliveries as streaming
@@ -68,7 +68,7 @@ def test_merges_are_order_independent(spark, data_root, out_dir):
     base = str(data_root / "odd")
     files, layouts, _ = _inputs(spark, base)
     silver = ingest.report_to_silver(files, layouts, keep=["agency", "received_at"])
-    at_once = _rows(newest_values(delivery_values(silver)))
+    at_once = _rows(newest_values(silver))
     store = f"{out_dir}/newest"
     late_first = silver.where(F.year("received_at") >= 2023)
     early = silver.where(F.year("received_at") < 2023)
@@ -181,6 +181,6 @@ def test_stream_totals_match_batch(spark, data_root, out_dir):
         f"{out_dir}/totals"
     )
     silver = ingest.report_to_silver(files, layouts, keep=["agency", "received_at"])
-    expected = region_totals_by_agency(newest_values(delivery_values(silver)), regions)
+    expected = region_totals_by_agency(newest_values(silver), regions)
     cols = ["agency", "region", "year", "total_mvi_deaths"]
     assert _rows(got.select(*cols)) == _rows(expected.select(*cols))
