@@ -150,13 +150,21 @@ def unpivot_metric_year(
     keys: Sequence[str],
     star: StarDefinition = DEFAULT_STAR,
     with_ids: bool = False,
+    only: tuple[Sequence[str] | None, Sequence[int] | None] = (None, None),
 ) -> DataFrame:
     """One row per wide row, metric and year: keys, metric_code (or metric_id), year, value.
 
     Rows come out metric by metric within each year order of the configuration; nulls are kept
-    and NaN becomes null. The variation column and any unlisted column are ignored.
+    and NaN becomes null. The variation column and any unlisted column are ignored. ``only``
+    restricts the unpivot to some metrics and/or years, so a question about one metric reads
+    one cell per row instead of unpivoting every cell and filtering afterwards.
     """
-    cells = fact_cells(wide.columns, star)
+    metrics, years = only
+    cells = [
+        cell
+        for cell in fact_cells(wide.columns, star)
+        if (metrics is None or cell[1] in metrics) and (years is None or cell[2] in years)
+    ]
     structs = [
         F.struct(
             F.lit(mid).cast("long").alias("metric_id"),
@@ -211,29 +219,59 @@ def build_fact_table(
     dim_location: DataFrame,
     star: StarDefinition = DEFAULT_STAR,
     position: Sequence[str] = ("source_file", "line_no"),
+    only: tuple[Sequence[str] | None, Sequence[int] | None] = (None, None),
 ) -> DataFrame:
     """Facts keyed by ids: position columns, location_id, metric_id, year, value.
 
     Ids are resolved on the wide rows, before the 14-fold unpivot, so the join moves one row
-    per wide row rather than one per fact.
+    per wide row rather than one per fact. ``only`` limits the facts to some metrics and/or
+    years (see :func:`unpivot_metric_year`).
     """
     fact_cells(wide.columns, star)  # fail early, naming a missing column
     keyed = resolve_foreign_keys(wide, dim_location, "location")
-    facts = unpivot_metric_year(keyed, [*position, "location_id"], star, with_ids=True)
+    facts = unpivot_metric_year(keyed, [*position, "location_id"], star, with_ids=True, only=only)
     return facts.select(*position, "location_id", "metric_id", "year", "value")
 
 
 @dataclass
 class Star:
-    """The three gold tables of one star."""
+    """The three gold tables of one star.
+
+    A star built in the same job from wide rows keeps those rows (``wide``), so that a
+    question about some metrics or years unpivots only their cells.
+    """
 
     dim_location: DataFrame
     dim_metric: DataFrame
     facts: DataFrame
-
-    def joined(self) -> DataFrame:
-        """Every fact with its location's name, region and flag and its metric's code."""
-        return star_join(self.facts, self.dim_location, self.dim_metric)
+    wide: DataFrame | None = None
+    definition: StarDefinition = DEFAULT_STAR
+    position: tuple[str, ...] = ("source_file", "line_no")
+
+    def joined(
+        self, metrics: Sequence[str] | None = None, years: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Facts with their location's name, region and flag and their metric's code.
+
+        With ``metrics`` and/or ``years`` only those facts are returned: unpivoted from just
+        their cells when the wide rows are at hand, otherwise filtered (which prunes a
+        partitioned fact table to the matching folders).
+        """
+        if metrics is None and years is None:
+            facts = self.facts
+        elif self.wide is not None:
+            facts = build_fact_table(
+                self.wide, self.dim_location, self.definition, self.position, (metrics, years)
+            )
+        else:
+            cond = F.lit(True)
+            if metrics is not None:
+                ids = [self.definition.metric_id(m) for m in metrics]
+                cond = cond & F.col("metric_id").isin(*ids)
+            if years is not None:
+                cond = cond & F.col("year").isin(*years)
+            facts = self.facts.where(cond)
+        return star_join(facts, self.dim_location, self.dim_metric)
 
 
 def star_join(facts: DataFrame, dim_location: DataFrame, dim_metric: DataFrame) -> DataFrame:
@@ -270,7 +308,9 @@ def silver_to_star(
     spark = wide.sparkSession
     dim_location = build_location_dim(wide, place_regions, star, position)
     facts = build_fact_table(wide, dim_location, star, position)
-    return Star(dim_location, metric_dimension(spark, star), facts)
+    return Star(
+        dim_location, metric_dimension(spark, star), facts, wide, star, tuple(position)
+    )
 
 
 def filter_star_slice(

@@ -97,7 +97,7 @@ def star_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_star_slice_job(spark: SparkSession, folder: str) -> DataFrame:
     """Facts of the 2025 rate without the national total."""
-    joined = supplied_star(spark, folder).joined()
+    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
     return star_ops.filter_star_slice(joined, "mvi_taxa", 2025).select(
         "location_id", "location_name", "metric_code", "year", "value"
     )
@@ -136,25 +136,30 @@ def wide_from_facts_job(spark: SparkSession, folder: str) -> DataFrame:
 # Questions over the star
 
 
+def _deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """The star's total-death facts (both years), the input of the regional totals."""
+    return supplied_star(spark, folder).joined(["mvi_absoluto"])
+
+
 def top_locations_by_metric_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_locations_by_metric(supplied_star(spark, folder).joined())
+    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
+    return analytics.top_locations_by_metric(joined)
 
 
 def region_totals_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.region_totals_by_year(supplied_star(spark, folder).joined())
+    return analytics.region_totals_by_year(_deaths(spark, folder))
 
 
 def region_totals_ranked_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.region_totals_ranked(supplied_star(spark, folder).joined())
+    return analytics.region_totals_ranked(_deaths(spark, folder))
 
 
 def state_totals_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
-    joined = supplied_star(spark, folder).joined()
-    return analytics.state_totals_by_year(joined, _regions(spark, folder))
+    return analytics.state_totals_by_year(_deaths(spark, folder), _regions(spark, folder))
 
 
 def region_share_of_national_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.region_share_of_national(supplied_star(spark, folder).joined())
+    return analytics.region_share_of_national(_deaths(spark, folder))
 
 
 def sum_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,15 +171,18 @@ def region_totals_all_metrics_job(spark: SparkSession, folder: str) -> DataFrame
 
 
 def top_locations_per_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_locations_per_region(supplied_star(spark, folder).joined())
+    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
+    return analytics.top_locations_per_region(joined)
 
 
 def rank_within_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rank_within_region(supplied_star(spark, folder).joined())
+    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
+    return analytics.rank_within_region(joined)
 
 
 def rate_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rate_quantiles_approx(supplied_star(spark, folder).joined())
+    joined = supplied_star(spark, folder).joined(["mvi_taxa"])
+    return analytics.rate_quantiles_approx(joined)
 
 
 def rate_outliers_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,21 +202,21 @@ def sort_descending_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    top = analytics.top_locations_by_metric(supplied_star(spark, folder).joined())
+    top = top_locations_by_metric_job(spark, folder)
     return reporting.ranked_bar_table(top, "state", "region", "mvi_rate_2025")
 
 
 def grouped_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    totals = analytics.region_totals_by_year(supplied_star(spark, folder).joined())
+    totals = analytics.region_totals_by_year(_deaths(spark, folder))
     return reporting.grouped_bar_table(
         totals, "region", "year", "total_mvi_deaths", DEFAULT_STAR.years
     )
 
 
 def format_value_labels_job(spark: SparkSession, folder: str) -> DataFrame:
-    joined = supplied_star(spark, folder).joined()
-    top = analytics.top_locations_by_metric(joined)
-    ranked = analytics.region_totals_ranked(joined)
+    s = supplied_star(spark, folder)
+    top = analytics.top_locations_by_metric(s.joined(["mvi_taxa"], [2025]))
+    ranked = analytics.region_totals_ranked(s.joined(["mvi_absoluto"]))
     return reporting.format_value_labels(
         top, "top_rate", "state", "region", "mvi_rate_2025", 1
     ).unionByName(

@@ -234,3 +234,19 @@ def test_sql_over_gold_matches_dataframe_queries(spark, data_root, out_dir):
     assert [tuple(r) for r in totals.collect()] == [
         tuple(r) for r in supplied.region_totals_by_year_job(spark, base).collect()
     ]
+
+
+def test_sliced_star_equals_filtered_star(spark, small_star_inputs, out_dir):
+    wide, regions = small_star_inputs
+    s = star_ops.silver_to_star(wide, regions)
+    full = s.joined()
+    for metrics, years in ((["mvi_taxa"], [2025]), (["mvi_absoluto"], None), (None, [2024])):
+        cond = F.lit(True)
+        if metrics:
+            cond = cond & F.col("metric_code").isin(*metrics)
+        if years:
+            cond = cond & F.col("year").isin(*years)
+        expected = sorted(map(repr, full.where(cond).collect()))
+        assert sorted(map(repr, s.joined(metrics, years).collect())) == expected
+        stored = star_ops.Star(s.dim_location, s.dim_metric, s.facts)
+        assert sorted(map(repr, stored.joined(metrics, years).collect())) == expected
