@@ -241,12 +241,16 @@ def year_over_year_change(newest: DataFrame) -> DataFrame:
 
 
 def agency_disagreement(newest: DataFrame) -> DataFrame:
-    """Locations, metrics and years where agencies publish different non-null values."""
+    """Locations, metrics and years where agencies publish different non-null values.
+
+    ``newest`` holds one row per agency and cell, so counting rows counts agencies; a plain
+    count aggregates partially, unlike a distinct count.
+    """
     present = newest.where(F.col("value").isNotNull())
     return (
         present.groupBy("location", "metric_code", "year")
         .agg(
-            F.count_distinct("agency").alias("agencies"),
+            F.count(F.lit(1)).alias("agencies"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
