@@ -116,10 +116,12 @@ def agency_coverage(
     )
 
 
-def distinct_locations_approx(silver: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_locations_approx(silver: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Per agency, a HyperLogLog++ estimate of its distinct cleaned location names.
 
-    Sketches merge across tasks, so an agency of any size costs one fixed-size sketch per task.
+    Sketches merge across tasks, so an agency of any size costs one fixed-size sketch per task
+    and no (agency, location) pair is shuffled. A relative standard deviation of 0.75% keeps
+    a 2% error bound at about 2.7 standard deviations; smaller values enlarge every sketch.
     """
     return silver.groupBy("agency").agg(
         F.approx_count_distinct("location", rsd).cast("long").alias("approx_locations")
