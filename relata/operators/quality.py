@@ -130,20 +130,24 @@ def _positions(wide: DataFrame) -> DataFrame:
     return wide.dropDuplicates(POSITION)
 
 
-def reconcile_total_row(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
-    """Per file holding a total row and per count column: the published total, the sum of the
-    file's other rows, and their difference.
-
-    One aggregation per file produces both the first total row (smallest line_no) and the
-    location sums; a hot file aggregates partially like any other.
+def reconcile_totals(
+    rows: DataFrame,
+    key: str,
+    counts: list[str],
+    total_label: str = DEFAULT_STAR.total_label,
+) -> DataFrame:
+    """Per ``key`` holding a total row and per count column: the published total (the stored
+    value of the total row with the smallest line_no), the sum of the other rows (nulls and NaN skipped, null if
+    none) and their difference (null when either side is null).
+
+    One aggregation per key yields both the first total row and the location sums, so a key
+    holding a large share of the rows aggregates partially like any other.
     """
-    counts = [f"{m}_{y}" for m in star.additive_metrics for y in star.years]
-    rows = _positions(wide)
-    total = is_total("location", star.total_label)
+    total = is_total("location", total_label)
     aggs = [F.min(F.when(total, F.struct("line_no", *counts))).alias("_total")]
     for i, c in enumerate(counts):
         aggs.append(F.sum(F.when(~total, nan_to_null(F.col(c)))).alias(f"_sum_{i}"))
-    per_file = rows.groupBy("source_file").agg(*aggs).where(F.col("_total").isNotNull())
+    per_key = rows.groupBy(key).agg(*aggs).where(F.col("_total").isNotNull())
     cells = F.array(
         *[
             F.struct(
@@ -154,9 +158,9 @@ def reconcile_total_row(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) ->
             for i, c in enumerate(counts)
         ]
     )
-    exploded = per_file.select("source_file", F.inline(cells))
+    exploded = per_key.select(key, F.inline(cells))
     return exploded.select(
-        "source_file",
+        key,
         "measure",
         "published",
         "rows_sum",
@@ -164,6 +168,21 @@ def reconcile_total_row(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) ->
     )
 
 
+def reconcile_total_row(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Per file of supplied wide rows holding a total row and per count column: the published
+    total, the sum of the file's other rows, and their difference. Repeated positions are
+    exact copies and count once."""
+    counts = [f"{m}_{y}" for m in star.additive_metrics for y in star.years]
+    return reconcile_totals(_positions(wide), "source_file", counts, star.total_label)
+
+
+def reconcile_report_totals(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
+    """Per delivered file with a total row and per count column of its two years: the
+    published total, the sum of its location rows, and their difference."""
+    counts = [f"{m}_{side}" for m in star.additive_metrics for side in ("prev", "curr")]
+    return reconcile_totals(silver, "file_id", counts, star.total_label)
+
+
 def mvi_component_check(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
     """Rows and years where the total differs from the sum of its four components."""
     components = ["homicidio_doloso", "latrocinio", "lesao_corporal_morte", "intervencao_policial"]

@@ -19,7 +19,7 @@ from relata.functions.text import (
     strip_whitespace,
 )
 from relata.operators import deliveries as dlv
-from relata.operators import ingest
+from relata.operators import ingest, quality
 from relata.operators.validation import layout_validation, malformed_line_report, unparsed_cells
 from relata.plans import pipeline
 from relata.operators.star import build_location_dim
@@ -207,6 +207,11 @@ def unparsed_cell_quarantine_job(
 # Validation
 
 
+def report_total_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivery's published total row against the sum of its location rows."""
+    return quality.reconcile_report_totals(_silver(spark, folder))
+
+
 def layout_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     return layout_validation(_files(spark, folder), _layouts(spark, folder))
 

@@ -239,3 +239,30 @@ def test_quarantine(spark, odd, out_dir):
         for r in reports.unparsed_cell_quarantine_job(spark, base, root=out_dir).collect()
     }
     assert got == expected
+
+
+def test_report_total_reconciliation(spark, odd):
+    base, _, _, _, silver = odd
+    counts = [f"{m}_{side}" for m in model.METRICS[:6] for side in ("prev", "curr")]
+    by_file = defaultdict(list)
+    for row in silver.values():
+        by_file[row["file_id"]].append(row)
+    expected = {}
+    for file_id, rows in by_file.items():
+        totals = sorted((r for r in rows if r["location"] == "Total Nacional"), key=lambda r: r["line_no"])
+        if not totals:
+            continue
+        for c in counts:
+            vals = [r[c] for r in rows if r["location"] != "Total Nacional" and r[c] is not None]
+            rows_sum = sum(vals) if vals else None
+            published = totals[0][c]
+            diff = None if published is None or rows_sum is None else published - rows_sum
+            expected[(file_id, c)] = (published, rows_sum, diff)
+    got = {
+        (r.file_id, r.measure): (r.published, r.rows_sum, r.difference)
+        for r in reports.report_total_reconciliation_job(spark, base).collect()
+    }
+    assert got.keys() == expected.keys()
+    for k, (p, s, d) in expected.items():
+        gp, gs, gd = got[k]
+        assert gp == p and (gs == s or abs(gs - s) < 1e-6) and (gd == d or abs(gd - d) < 1e-6), (k, got[k], expected[k])
