@@ -231,3 +231,76 @@ def variation_check(wide: DataFrame, star: StarDefinition = DEFAULT_STAR) -> Dat
         recomputed.alias("recomputed"),
         (published - recomputed).alias("difference"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for the checks above.
+
+_MEASURES = measure_columns()
+_COUNTS = [f"{m}_{y}" for m in DEFAULT_STAR.additive_metrics for y in DEFAULT_STAR.years]
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS measure, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE isnan({c})) AS nan_count FROM wide_stats"
+    for c in _MEASURES
+)
+
+REPEATED_LOCATION_REPORT_SQL = """
+SELECT location, count(*) AS copies,
+       count(DISTINCT (source_file, line_no)) AS positions,
+       count(DISTINCT source_file) AS files
+FROM wide_stats GROUP BY location HAVING count(*) > 1
+"""
+
+UNMAPPED_LOCATIONS_SQL = """
+SELECT location, count(*) AS row_count FROM wide_stats
+WHERE location NOT IN (SELECT location_name FROM place_regions)
+GROUP BY location
+"""
+
+LOOKUP_KEY_CHECK_SQL = """
+SELECT location_name, count(*) AS copies,
+       count(DISTINCT (region_name, state_code)) > 1 AS conflicting
+FROM place_regions GROUP BY location_name HAVING count(*) > 1
+"""
+
+RECONCILE_TOTAL_ROW_SQL = (
+    """
+WITH rows AS (SELECT DISTINCT ON (source_file, line_no) * FROM wide_stats),
+totals AS (
+  SELECT DISTINCT ON (source_file) * FROM rows WHERE location = 'Total Nacional'
+  ORDER BY source_file, line_no),
+sums AS (
+  SELECT source_file, """
+    + ", ".join(
+        f"sum(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) "
+        f"FILTER (WHERE location <> 'Total Nacional') AS s_{c}"
+        for c in _COUNTS
+    )
+    + """
+  FROM rows GROUP BY source_file)
+"""
+    + "\nUNION ALL\n".join(
+        f"SELECT t.source_file, '{c}' AS measure, t.{c} AS published, s.s_{c} AS rows_sum, "
+        f"t.{c} - s.s_{c} AS difference FROM totals t JOIN sums s USING (source_file)"
+        for c in _COUNTS
+    )
+)
+
+MVI_COMPONENT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT source_file, line_no, location, CAST({y} AS INTEGER) AS year,
+       mvi_absoluto_{y} AS mvi,
+       homicidio_doloso_{y} + latrocinio_{y} + lesao_corporal_morte_{y}
+         + intervencao_policial_{y} AS components,
+       mvi_absoluto_{y} - (homicidio_doloso_{y} + latrocinio_{y} + lesao_corporal_morte_{y}
+         + intervencao_policial_{y}) AS difference
+FROM (SELECT DISTINCT ON (source_file, line_no) * FROM wide_stats)
+WHERE location <> 'Total Nacional'
+  AND NOT isnan(mvi_absoluto_{y}) AND NOT isnan(homicidio_doloso_{y})
+  AND NOT isnan(latrocinio_{y}) AND NOT isnan(lesao_corporal_morte_{y})
+  AND NOT isnan(intervencao_policial_{y})
+  AND mvi_absoluto_{y} - (homicidio_doloso_{y} + latrocinio_{y} + lesao_corporal_morte_{y}
+        + intervencao_policial_{y}) <> 0"""
+    for y in DEFAULT_STAR.years
+)

@@ -350,3 +350,62 @@ def wide_from_facts(
     wide = labelled.groupBy(*position, "location_id").pivot("_cell", names).agg(F.first("value"))
     loc = dim_location.select("location_id", F.col("location_name").alias("location"))
     return wide.join(loc, "location_id").select(*position, "location", *ordered)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for the building blocks above.
+
+DISTINCT_MEMBERS_SQL = """
+SELECT DISTINCT ON (location) location, source_file, line_no
+FROM wide_stats ORDER BY location, source_file, line_no
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = (
+    "WITH members AS ("
+    + DISTINCT_MEMBERS_SQL
+    + """)
+SELECT location,
+       CAST(row_number() OVER (ORDER BY source_file, line_no, location) AS BIGINT) AS location_id
+FROM members
+"""
+)
+
+FLAG_TOTAL_ROW_SQL = """
+SELECT DISTINCT location, location = 'Total Nacional' AS is_national FROM wide_stats
+"""
+
+LOOKUP_REGION_SQL = """
+SELECT w.location, r.region_name AS region
+FROM (SELECT DISTINCT location FROM wide_stats) w
+LEFT JOIN (SELECT DISTINCT location_name, region_name FROM place_regions) r
+  ON w.location = r.location_name
+"""
+
+BUILD_LOCATION_DIM_SQL = (
+    "WITH ids AS ("
+    + ASSIGN_SURROGATE_KEYS_SQL
+    + """)
+SELECT i.location_id, i.location AS location_name, r.region_name AS region,
+       i.location = 'Total Nacional' AS is_national
+FROM ids i LEFT JOIN (SELECT DISTINCT location_name, region_name FROM place_regions) r
+  ON i.location = r.location_name
+"""
+)
+
+UNPIVOT_METRIC_YEAR_SQL = (
+    """
+SELECT w.source_file, w.line_no, w.location, u.metric_code, CAST(u.year AS BIGINT) AS year,
+       CASE WHEN isnan(u.v) THEN NULL ELSE u.v END AS value
+FROM wide_stats w, LATERAL (VALUES """
+    + ", ".join(
+        f"('{m}', {y}, w.{m}_{y})" for y in DEFAULT_STAR.years for m in DEFAULT_STAR.metrics
+    )
+    + """) u(metric_code, year, v)
+"""
+)
+
+CAST_YEAR_LABEL_SQL = (
+    "SELECT DISTINCT year, CAST(year AS VARCHAR) AS label FROM ("
+    + UNPIVOT_METRIC_YEAR_SQL
+    + ")"
+)

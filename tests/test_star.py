@@ -25,6 +25,19 @@ ORACLES = {
     "rate_outliers_by_region": (supplied.rate_outliers_by_region_job, analytics.RATE_OUTLIERS_BY_REGION_SQL, False),
     "top_k": (supplied.top_k_job, analytics.TOP_K_SQL, True),
     "sort_descending": (supplied.sort_descending_job, analytics.SORT_DESCENDING_SQL, False),
+    "missing_value_profile": (supplied.missing_value_profile_job, quality.MISSING_VALUE_PROFILE_SQL, False),
+    "repeated_location_report": (supplied.repeated_location_report_job, quality.REPEATED_LOCATION_REPORT_SQL, False),
+    "unmapped_locations": (supplied.unmapped_locations_job, quality.UNMAPPED_LOCATIONS_SQL, False),
+    "lookup_key_check": (supplied.lookup_key_check_job, quality.LOOKUP_KEY_CHECK_SQL, False),
+    "reconcile_total_row": (supplied.reconcile_total_row_job, quality.RECONCILE_TOTAL_ROW_SQL, False),
+    "mvi_component_check": (supplied.mvi_component_check_job, quality.MVI_COMPONENT_CHECK_SQL, False),
+    "distinct_members": (supplied.distinct_members_job, star_ops.DISTINCT_MEMBERS_SQL, False),
+    "assign_surrogate_keys": (supplied.assign_surrogate_keys_job, star_ops.ASSIGN_SURROGATE_KEYS_SQL, False),
+    "flag_total_row": (supplied.flag_total_row_job, star_ops.FLAG_TOTAL_ROW_SQL, False),
+    "lookup_region": (supplied.lookup_region_job, star_ops.LOOKUP_REGION_SQL, False),
+    "build_location_dim": (supplied.build_location_dim_job, star_ops.BUILD_LOCATION_DIM_SQL, False),
+    "unpivot_metric_year": (supplied.unpivot_metric_year_job, star_ops.UNPIVOT_METRIC_YEAR_SQL, False),
+    "cast_year_label": (supplied.cast_year_label_job, star_ops.CAST_YEAR_LABEL_SQL, False),
 }
 
 
