@@ -335,3 +335,40 @@ def edition_revision_diff(silver: DataFrame, star: StarDefinition = DEFAULT_STAR
         & F.col("revised_value").isNotNull()
         & (F.col("first_value") != F.col("revised_value"))
     ).select("agency", "location", "metric_code", "year", "first_value", "revised_value")
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables). Arrival times are compared and
+# returned in UTC.
+
+LATEST_DELIVERY_PER_FILE_SQL = """
+SELECT source_file, file_id, timezone('UTC', received_at) AS received_at, deliveries
+FROM (
+  SELECT source_file, file_id, received_at,
+         count(*) OVER (PARTITION BY source_file) AS deliveries,
+         row_number() OVER (PARTITION BY source_file ORDER BY received_at DESC, file_id DESC) AS rn
+  FROM report_files)
+WHERE rn = 1
+"""
+
+REDELIVERY_DEDUP_SQL = """
+SELECT file_id, source_file, duplicate_of
+FROM (
+  SELECT file_id, source_file,
+         first_value(file_id) OVER w AS duplicate_of,
+         row_number() OVER w AS rn
+  FROM report_files
+  WINDOW w AS (PARTITION BY source_file, body ORDER BY received_at, file_id))
+WHERE rn > 1
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+WITH d AS (
+  SELECT f.file_id, f.agency, l.year_curr, f.received_at
+  FROM report_files f JOIN report_layouts l USING (source_file))
+SELECT a.file_id, a.agency, a.year_curr, timezone('UTC', a.received_at) AS received_at,
+       timezone('UTC', min(b.received_at)) AS newer_seen_at
+FROM d a JOIN d b
+  ON a.agency = b.agency AND b.year_curr > a.year_curr AND b.received_at < a.received_at
+GROUP BY a.file_id, a.agency, a.year_curr, a.received_at
+"""

@@ -266,3 +266,27 @@ def test_report_total_reconciliation(spark, odd):
     for k, (p, s, d) in expected.items():
         gp, gs, gd = got[k]
         assert gp == p and (gs == s or abs(gs - s) < 1e-6) and (gd == d or abs(gd - d) < 1e-6), (k, got[k], expected[k])
+
+
+DELIVERY_ORACLES = {
+    "latest_delivery_per_file": reports.latest_delivery_per_file_job,
+    "redelivery_dedup": reports.redelivery_dedup_job,
+    "late_delivery_report": reports.late_delivery_report_job,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(DELIVERY_ORACLES))
+def test_delivery_reference_sql(spark, data_root, folder, name):
+    import duckdb
+
+    from relata.operators import deliveries
+
+    base = str(data_root / folder)
+    con = duckdb.connect()
+    for t in ("report_files", "report_layouts"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+    sql = getattr(deliveries, f"{name.upper()}_SQL")
+    expected = sorted(map(repr, con.execute(sql).fetchall()))
+    got = sorted(map(repr, (tuple(r) for r in DELIVERY_ORACLES[name](spark, base).collect())))
+    assert got == expected
