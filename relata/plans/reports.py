@@ -106,18 +106,21 @@ def _measure_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_whitespace_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw block field without leading and trailing Unicode white space."""
     return _cells(spark, folder).select(
         "file_id", "line_no", "field_no", strip_whitespace("value").alias("value")
     )
 
 
 def nullify_sentinels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure fields with the report's missing-value markers turned into null."""
     return _measure_cells(spark, folder).select(
         "file_id", "line_no", "field_no", nullify_sentinels("value").alias("value")
     )
 
 
 def normalize_locale_number_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure fields with thousands spaces deleted and decimal commas made points."""
     return _measure_cells(spark, folder).select(
         "file_id",
         "line_no",
@@ -127,6 +130,7 @@ def normalize_locale_number_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def safe_cast_double_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure fields parsed as doubles; anything unparseable is null."""
     return _measure_cells(spark, folder).select(
         "file_id", "line_no", "field_no", parse_measure("value").alias("value")
     )
@@ -213,10 +217,12 @@ def report_total_reconciliation_job(spark: SparkSession, folder: str) -> DataFra
 
 
 def layout_validation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries whose layout does not fit their text, with the first failing check."""
     return layout_validation(_files(spark, folder), _layouts(spark, folder))
 
 
 def malformed_line_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Named block lines whose field count is not sixteen."""
     return malformed_line_report(_blocks(spark, folder))
 
 
@@ -225,28 +231,34 @@ def malformed_line_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def redelivery_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries that repeat an earlier delivery of the same path byte for byte."""
     return dlv.redelivery_dedup(_files(spark, folder))
 
 
 def latest_delivery_per_file_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest delivery of every path, with the number of deliveries."""
     return dlv.latest_delivery_per_file(_files(spark, folder))
 
 
 def late_delivery_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries that arrived after a newer edition from the same agency."""
     return dlv.late_delivery_report(_files(spark, folder), _layouts(spark, folder))
 
 
 def agency_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency: deliveries, paths, editions, locations and delivery period."""
     files, layouts = _files(spark, folder), _layouts(spark, folder)
     silver = ingest.report_to_silver(files, layouts, keep=["agency"])
     return dlv.agency_coverage(files, layouts, silver)
 
 
 def distinct_locations_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct locations each agency has reported."""
     return dlv.distinct_locations_approx(_silver(spark, folder, keep=["agency"]))
 
 
 def edition_revision_diff_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Values an agency's next edition revised for the same location, metric and year."""
     return dlv.edition_revision_diff(_silver(spark, folder, keep=["agency", "received_at"]))
 
 
@@ -273,14 +285,17 @@ def incremental_star_upsert_job(
 
 
 def national_series_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agency's national total per metric and year from its newest edition."""
     return dlv.national_series_by_year(_newest(spark, folder))
 
 
 def year_over_year_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each agency's change per location and metric against the year before."""
     return dlv.year_over_year_change(_newest(spark, folder))
 
 
 def agency_disagreement_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations, metrics and years where agencies publish different values."""
     return dlv.agency_disagreement(_newest(spark, folder))
 
 

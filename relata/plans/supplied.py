@@ -71,6 +71,7 @@ def lookup_region_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_location_dim_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension: first-seen ids, names, regions and the national flag."""
     return star_ops.build_location_dim(_wide(spark, folder), _regions(spark, folder))
 
 
@@ -87,11 +88,13 @@ def resolve_foreign_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_fact_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The long fact table keyed by location and metric ids."""
     s = supplied_star(spark, folder)
     return s.facts
 
 
 def star_join_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact with its location's name, region and flag and its metric's code."""
     return supplied_star(spark, folder).joined()
 
 
@@ -142,58 +145,71 @@ def _deaths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_locations_by_metric_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five non-national locations with the highest 2025 rate, with their region."""
     joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
     return analytics.top_locations_by_metric(joined)
 
 
 def region_totals_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total deaths per region and year over non-national locations."""
     return analytics.region_totals_by_year(_deaths(spark, folder))
 
 
 def region_totals_ranked_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The regional totals with the year as text, ranked by total."""
     return analytics.region_totals_ranked(_deaths(spark, folder))
 
 
 def state_totals_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total deaths per state code and year over non-national locations."""
     return analytics.state_totals_by_year(_deaths(spark, folder), _regions(spark, folder))
 
 
 def region_share_of_national_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each region's share of all non-national deaths per year."""
     return analytics.region_share_of_national(_deaths(spark, folder))
 
 
 def sum_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of fact values per region, metric and year, national rows included."""
     return analytics.sum_by_group(supplied_star(spark, folder).joined())
 
 
 def region_totals_all_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every count metric summed per region and year over non-national locations."""
     return analytics.region_totals_all_metrics(supplied_star(spark, folder).joined())
 
 
 def top_locations_per_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest 2025 rates within each region."""
     joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
     return analytics.top_locations_per_region(joined)
 
 
 def rank_within_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-national locations ranked by their 2025 rate inside their region."""
     joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
     return analytics.rank_within_region(joined)
 
 
 def rate_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of the rate per region and year."""
     joined = supplied_star(spark, folder).joined(["mvi_taxa"])
     return analytics.rate_quantiles_approx(joined)
 
 
 def rate_outliers_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations whose 2025 rate is more than three standard deviations from their region's mean."""
     return analytics.rate_outliers_by_region(_wide(spark, folder), _regions(spark, folder))
 
 
 def top_k_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five non-national wide rows with the most total deaths in 2025."""
     return analytics.top_k(_wide(spark, folder))
 
 
 def sort_descending_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-national wide rows numbered by their 2025 rate, highest first."""
     return analytics.sort_descending(_wide(spark, folder))
 
 
@@ -202,11 +218,13 @@ def sort_descending_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ranked_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind the ranked bar chart: one bar per top location, coloured by region."""
     top = top_locations_by_metric_job(spark, folder)
     return reporting.ranked_bar_table(top, "state", "region", "mvi_rate_2025")
 
 
 def grouped_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows behind the grouped bar chart: each region's yearly totals side by side."""
     totals = analytics.region_totals_by_year(_deaths(spark, folder))
     return reporting.grouped_bar_table(
         totals, "region", "year", "total_mvi_deaths", DEFAULT_STAR.years
@@ -214,6 +232,7 @@ def grouped_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_value_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bar labels: rates to one decimal, totals to whole numbers, rounded half away from zero."""
     s = supplied_star(spark, folder)
     top = analytics.top_locations_by_metric(s.joined(["mvi_taxa"], [2025]))
     ranked = analytics.region_totals_ranked(s.joined(["mvi_absoluto"]))
@@ -242,34 +261,42 @@ def sink_csv_job(spark: SparkSession, folder: str, root: str | None = None) -> D
 
 
 def missing_value_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, nulls and NaN values per measure column of the wide rows."""
     return quality.missing_value_profile(_wide(spark, folder))
 
 
 def repeated_location_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations with more than one wide row: copies, positions and files."""
     return quality.repeated_location_report(_wide(spark, folder))
 
 
 def unmapped_locations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations with no exact lookup name, with their row counts."""
     return quality.unmapped_locations(_wide(spark, folder), _regions(spark, folder))
 
 
 def name_variant_match_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmapped names matched to the one lookup name differing only in case, form or spacing."""
     return quality.name_variant_match(_wide(spark, folder), _regions(spark, folder))
 
 
 def lookup_key_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup names listed more than once, and whether their rows conflict."""
     return quality.lookup_key_check(_regions(spark, folder))
 
 
 def reconcile_total_row_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's published total row against the sum of its other rows."""
     return quality.reconcile_total_row(_wide(spark, folder))
 
 
 def mvi_component_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose total deaths differ from the sum of their four components."""
     return quality.mvi_component_check(_wide(spark, folder))
 
 
 def variation_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The published change of the rate against the change recomputed from the rates."""
     return quality.variation_check(_wide(spark, folder))
 
 
