@@ -128,3 +128,41 @@ def block_lines(
 
 def line_columns() -> list[str]:
     return list(_LINE_COLUMNS)
+
+
+def read_delivered_files(
+    spark,
+    path: str,
+    agency_pattern: str = r"/([^/]+)/[^/]+/[^/]+$",
+) -> DataFrame:
+    """Report files on disk (a folder or a glob) as rows shaped like ``report_files``.
+
+    Uses Spark's ``binaryFile`` source, one row per file, so each file is read by one task and
+    never split. ``source_file`` is the full path, ``received_at`` the file's modification
+    time, ``agency`` the path part captured by ``agency_pattern`` (by default the folder two
+    levels above the file, as in ``.../<agency>/<edition>/<name>.csv``), and ``file_id`` a
+    64-bit hash of the path, stable across runs.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    agency = F.regexp_extract(F.col("path"), agency_pattern, 1)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("source_file"),
+        F.when(agency != "", agency).alias("agency"),
+        F.col("modificationTime").alias("received_at"),
+        F.col("content").alias("body"),
+    )
+
+
+def fixed_layout(
+    report_files: DataFrame, first_line: int, end_line: int, year_prev: int, year_curr: int
+) -> DataFrame:
+    """A layout table giving every file the same data block and years, for a report family
+    whose block never moves."""
+    return report_files.select(
+        "source_file",
+        F.lit(first_line).cast("int").alias("first_line"),
+        F.lit(end_line).cast("int").alias("end_line"),
+        F.lit(year_prev).cast("int").alias("year_prev"),
+        F.lit(year_curr).cast("int").alias("year_curr"),
+    ).distinct()
