@@ -165,8 +165,9 @@ def merge_newest_values(
     ``store`` and return its values, one row per agency, location, metric and year.
 
     The table keeps the newest line per (agency, location, year) with all its metric values
-    and is partitioned by agency. Only agencies present in the new rows are read, merged and
-    rewritten (dynamic partition overwrite); others are left untouched. The merged rows are
+    and is partitioned by agency and year. Only the (agency, year) partitions present in the
+    new rows are read, merged and rewritten (dynamic partition overwrite); a delivery covers two
+    years, so it rewrites two year-partitions of its agency, however large the agency is. The merged rows are
     written to the checkpoint folder first, so the rewrite never reads the files it replaces.
     Merging the same deliveries again changes nothing.
     """
@@ -175,14 +176,14 @@ def merge_newest_values(
     incoming = delivery_rows(silver, star).select(*columns)
     existing = _read_or_none(spark, store, incoming.schema)
     if existing is not None:
-        touched = incoming.select("agency").distinct()
-        current = existing.join(touched, "agency", "left_semi").select(*columns)
+        touched = incoming.select("agency", "year").distinct()
+        current = existing.join(touched, ["agency", "year"], "left_semi").select(*columns)
         incoming = incoming.unionByName(current)
     merged = materialize(newest_rows(incoming, star).select(*columns), "newest-rows")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("agency")
+        .partitionBy("agency", "year")
         .parquet(store)
     )
     stored = spark.read.schema(incoming.schema).parquet(store).select(*columns)

@@ -7,9 +7,9 @@ is picked up by the file stream source. Two jobs run over that stream:
   Parquet file sink commits each micro-batch through its metadata log together with the
   query's checkpoint, so a stopped and restarted query neither loses nor repeats rows.
 * :func:`stream_region_totals` merges each micro-batch into the newest-value table and
-  rewrites the regional totals of the agencies it touched. Both writes are idempotent (a
-  max-over-struct merge and a dynamic partition overwrite), so a batch replayed after a restart
-  changes nothing.
+  rewrites the regional totals of the (agency, year) pairs it touched. Both writes are
+  idempotent (a max-over-struct merge and a dynamic partition overwrite), so a batch replayed
+  after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from relata.config import DEFAULT_LAYOUT, ReportLayout
-from relata.operators.deliveries import region_totals_by_agency
+from relata.operators.deliveries import delivery_rows, region_totals_by_agency
 from relata.operators.ingest import deliveries_without_layout, report_to_silver
 from relata.plans.pipeline import merge_newest_values
+from relata.sources.scratch import materialize
 
 REPORT_FILES_SCHEMA = T.StructType(
     [
@@ -96,21 +97,26 @@ def stream_region_totals(
     """Keep per-agency regional totals of total violent deaths current as deliveries arrive.
 
     Each micro-batch is merged into the newest-value table at ``store``; the totals of the
-    agencies present in the batch are then recomputed from that table and replace their
-    partitions of ``totals_path``. A newer edition replaces older values, so totals can fall.
+    (agency, year) pairs present in the batch are then recomputed from that table and replace
+    their partitions of ``totals_path``. A newer edition replaces older values, so totals can
+    fall.
     """
     deliveries = read_delivery_stream(spark, source, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        silver = report_to_silver(batch, report_layouts, layout, keep=["agency", "received_at"])
+        # The batch is parsed once and written; the merge and the touched pairs read it.
+        silver = materialize(
+            report_to_silver(batch, report_layouts, layout, keep=["agency", "received_at"]),
+            f"stream-batch-{batch_id}",
+        )
         newest = merge_newest_values(store, silver)
-        touched = batch.select("agency").distinct()
-        current = newest.join(touched, "agency", "left_semi")
+        touched = delivery_rows(silver).select("agency", "year").distinct()
+        current = newest.join(touched, ["agency", "year"], "left_semi")
         totals = region_totals_by_agency(current, place_regions)
         (
             totals.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("agency")
+            .partitionBy("agency", "year")
             .parquet(totals_path)
         )
 
