@@ -409,3 +409,38 @@ CAST_YEAR_LABEL_SQL = (
     + UNPIVOT_METRIC_YEAR_SQL
     + ")"
 )
+
+RESOLVE_FOREIGN_KEYS_SQL = (
+    "WITH ids AS ("
+    + ASSIGN_SURROGATE_KEYS_SQL
+    + "), cells AS ("
+    + UNPIVOT_METRIC_YEAR_SQL
+    + """)
+SELECT c.source_file, c.line_no, i.location_id,
+       CAST(CASE c.metric_code """
+    + " ".join(f"WHEN '{m}' THEN {n}" for n, m in enumerate(DEFAULT_STAR.metrics, start=1))
+    + """ END AS BIGINT) AS metric_id,
+       c.year, c.value
+FROM cells c JOIN ids i ON c.location = i.location
+"""
+)
+
+STAR_JOIN_SQL = (
+    "WITH dim AS ("
+    + BUILD_LOCATION_DIM_SQL
+    + "), facts AS ("
+    + RESOLVE_FOREIGN_KEYS_SQL
+    + """)
+SELECT f.location_id, d.location_name, d.region, d.is_national, f.metric_id,
+       CASE f.metric_id """
+    + " ".join(f"WHEN {n} THEN '{m}'" for n, m in enumerate(DEFAULT_STAR.metrics, start=1))
+    + """ END AS metric_code, f.year, f.value
+FROM facts f JOIN dim d ON f.location_id = d.location_id
+"""
+)
+
+FILTER_STAR_SLICE_SQL = (
+    "SELECT location_id, location_name, metric_code, year, value FROM ("
+    + STAR_JOIN_SQL
+    + ") WHERE metric_code = 'mvi_taxa' AND year = 2025 AND NOT is_national"
+)

@@ -38,6 +38,10 @@ ORACLES = {
     "build_location_dim": (supplied.build_location_dim_job, star_ops.BUILD_LOCATION_DIM_SQL, False),
     "unpivot_metric_year": (supplied.unpivot_metric_year_job, star_ops.UNPIVOT_METRIC_YEAR_SQL, False),
     "cast_year_label": (supplied.cast_year_label_job, star_ops.CAST_YEAR_LABEL_SQL, False),
+    "resolve_foreign_keys": (supplied.resolve_foreign_keys_job, star_ops.RESOLVE_FOREIGN_KEYS_SQL, False),
+    "build_fact_table": (supplied.build_fact_table_job, star_ops.RESOLVE_FOREIGN_KEYS_SQL, False),
+    "star_join": (supplied.star_join_job, star_ops.STAR_JOIN_SQL, False),
+    "filter_star_slice": (supplied.filter_star_slice_job, star_ops.FILTER_STAR_SLICE_SQL, False),
 }
 
 
@@ -263,3 +267,28 @@ def test_sliced_star_equals_filtered_star(spark, small_star_inputs, out_dir):
         assert sorted(map(repr, s.joined(metrics, years).collect())) == expected
         stored = star_ops.Star(s.dim_location, s.dim_metric, s.facts)
         assert sorted(map(repr, stored.joined(metrics, years).collect())) == expected
+
+
+def test_name_variant_match_brute_force(spark, data_root):
+    import unicodedata
+
+    base = str(data_root / "odd")
+    wide = {r.location for r in spark.read.parquet(f"{base}/wide_stats.parquet").select("location").collect()}
+    lookup = {}
+    for r in spark.read.parquet(f"{base}/place_regions.parquet").collect():
+        lookup[r.location_name] = r.region_name
+
+    def key(name):
+        return " ".join(unicodedata.normalize("NFC", name).casefold().split())
+
+    by_key = {}
+    for name in lookup:
+        by_key.setdefault(key(name), []).append(name)
+    expected = {}
+    for name in wide - set(lookup):
+        matches = by_key.get(key(name), [])
+        if len(matches) == 1:
+            expected[name] = (matches[0], lookup[matches[0]])
+    got = {r.location: (r.matched_name, r.region) for r in supplied.name_variant_match_job(spark, base).collect()}
+    assert got == expected
+    assert expected
