@@ -57,3 +57,38 @@ def format_value_labels(
         F.col(value).cast("double").alias("value"),
         format_value_label(F.col(value), decimals).alias("label"),
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables) for the two chart tables, with the
+# top locations by 2025 rate and the regional death totals as their inputs.
+
+RANKED_BAR_TABLE_SQL = """
+WITH lookup AS (SELECT DISTINCT location_name, region_name FROM place_regions),
+top AS (
+  SELECT w.location AS category, r.region_name AS series,
+         CASE WHEN isnan(w.mvi_taxa_2025) THEN NULL ELSE w.mvi_taxa_2025 END AS value
+  FROM wide_stats w LEFT JOIN lookup r ON w.location = r.location_name
+  WHERE w.location <> 'Total Nacional'
+  ORDER BY value DESC NULLS LAST, category, series LIMIT 5)
+SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, category, series) AS INTEGER)
+         AS position, category, series, value
+FROM top
+"""
+
+GROUPED_BAR_TABLE_SQL = """
+WITH lookup AS (SELECT DISTINCT location_name, region_name FROM place_regions),
+cells AS (
+  SELECT r.region_name AS region, y.year,
+         CASE WHEN y.year = 2024 THEN w.mvi_absoluto_2024 ELSE w.mvi_absoluto_2025 END AS raw
+  FROM wide_stats w LEFT JOIN lookup r ON w.location = r.location_name
+  CROSS JOIN (VALUES (2024), (2025)) y(year)
+  WHERE w.location <> 'Total Nacional'),
+totals AS (
+  SELECT region, year, SUM(CASE WHEN isnan(raw) THEN NULL ELSE raw END) AS total
+  FROM cells GROUP BY region, year)
+SELECT region, max(total) FILTER (WHERE year = 2024) AS "2024",
+       max(total) FILTER (WHERE year = 2025) AS "2025"
+FROM totals GROUP BY region
+ORDER BY greatest("2024", "2025") DESC NULLS LAST, region NULLS FIRST
+"""
