@@ -96,8 +96,9 @@ def write_facts_partitioned(facts: DataFrame, path: str) -> DataFrame:
 def write_star(star: Star, root: str) -> Star:
     """Write the three gold tables under ``root`` and return them read back.
 
-    The dimension is written before the facts, and the facts are resolved against the written
-    dimension, so ids agree even though the dimension was numbered in a separate pass.
+    The location ids of both the dimension and the facts come from one numbering that was
+    written once to the checkpoint folder, so every read sees the same ids and the two tables
+    agree however often they are recomputed.
     """
     spark = star.facts.sparkSession
     write_parquet(star.dim_location, f"{root}/dim_location")
