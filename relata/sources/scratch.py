@@ -48,4 +48,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # Read with the written schema: an empty result leaves no file to infer one from.
+    return spark.read.schema(df.schema).parquet(path)
