@@ -9,6 +9,7 @@ ids.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,8 @@ from relata.sources.sinks import write_csv, write_parquet
 
 SILVER_POSITION = ("source_file", "line_no")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RunResult:
@@ -119,6 +122,7 @@ def run_report_to_star(
     spark = report_files.sparkSession
     silver_path, counts = silver_stage(report_files, report_layouts, root, layout)
     counts.update(star_stage(spark, silver_path, place_regions, root, star))
+    log.info("run under %s wrote %s", root, counts)
     return RunResult(root, counts)
 
 

@@ -7,11 +7,15 @@ no second pass over it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from relata.operators.star import Star
 
+log = logging.getLogger(__name__)
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return the number of rows written."""
@@ -21,7 +25,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    rows = int(obs.get["rows"])
+    log.info("wrote %d rows to %s", rows, path)
+    return rows
 
 
 def write_parquet_roundtrip(df: DataFrame, path: str) -> DataFrame:
@@ -101,9 +107,12 @@ def write_star(star: Star, root: str) -> Star:
     agree however often they are recomputed.
     """
     spark = star.facts.sparkSession
-    write_parquet(star.dim_location, f"{root}/dim_location")
-    write_parquet(star.dim_metric, f"{root}/dim_metric")
-    write_parquet(star.facts, f"{root}/fct_mvi")
+    counts = {
+        "dim_location": write_parquet(star.dim_location, f"{root}/dim_location"),
+        "dim_metric": write_parquet(star.dim_metric, f"{root}/dim_metric"),
+        "fct_mvi": write_parquet(star.facts, f"{root}/fct_mvi"),
+    }
+    log.info("gold star written under %s: %s", root, counts)
     return Star(
         spark.read.parquet(f"{root}/dim_location"),
         spark.read.parquet(f"{root}/dim_metric"),
