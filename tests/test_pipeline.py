@@ -184,3 +184,16 @@ def test_stream_totals_match_batch(spark, data_root, out_dir):
     expected = region_totals_by_agency(newest_values(silver), regions)
     cols = ["agency", "region", "year", "total_mvi_deaths"]
     assert _rows(got.select(*cols)) == _rows(expected.select(*cols))
+
+
+def test_command_line(spark, data_root, out_dir, capsys):
+    from relata.__main__ import available_jobs, main
+
+    assert "top_locations_by_metric" in available_jobs()
+    assert main(["jobs"]) == 0
+    assert "region_totals_by_year" in capsys.readouterr().out
+    base = str(data_root / "sf0.001")
+    assert main(["job", "region_totals_by_year", "--folder", base, "--out", f"{out_dir}/totals"]) == 0
+    written = spark.read.parquet(f"{out_dir}/totals")
+    assert _rows(written) == _rows(supplied.region_totals_by_year_job(spark, base))
+    assert main(["job", "no_such_job", "--folder", base]) == 2
