@@ -30,7 +30,7 @@ from relata.operators.star import (
     unpivot_prev_curr,
 )
 from relata.sources.scratch import materialize
-from relata.sources.sinks import write_csv, write_parquet
+from relata.sources.sinks import rebalance_for_write, write_csv, write_parquet
 
 SILVER_POSITION = ("source_file", "line_no")
 
@@ -185,7 +185,8 @@ def merge_newest_values(
         incoming = incoming.unionByName(current)
     merged = materialize(newest_rows(incoming, star).select(*columns), "newest-rows")
     (
-        merged.write.mode("overwrite")
+        rebalance_for_write(merged, ["agency", "year"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("agency", "year")
         .parquet(store)

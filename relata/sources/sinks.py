@@ -17,10 +17,23 @@ from relata.operators.star import Star
 log = logging.getLogger(__name__)
 
 
+def rebalance_for_write(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it holds (tasks x partitions
+    small files). The ``rebalance`` hint lets adaptive execution shuffle by the partition
+    columns, merge small shuffle partitions and split a skewed one, so a hot partition value is
+    still written by several tasks.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return the number of rows written."""
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        observed = rebalance_for_write(observed, partition_by)
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -22,6 +22,7 @@ from relata.operators.deliveries import delivery_rows, region_totals_by_agency
 from relata.operators.ingest import deliveries_without_layout, report_to_silver
 from relata.plans.pipeline import merge_newest_values
 from relata.sources.scratch import materialize
+from relata.sources.sinks import rebalance_for_write
 
 REPORT_FILES_SCHEMA = T.StructType(
     [
@@ -114,7 +115,8 @@ def stream_region_totals(
         current = newest.join(touched, ["agency", "year"], "left_semi")
         totals = region_totals_by_agency(current, place_regions)
         (
-            totals.write.mode("overwrite")
+            rebalance_for_write(totals, ["agency", "year"])
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("agency", "year")
             .parquet(totals_path)
