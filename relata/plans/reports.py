@@ -23,7 +23,6 @@ from relata.operators import ingest, quality
 from relata.operators.validation import layout_validation, malformed_line_report, unparsed_cells
 from relata.plans import pipeline
 from relata.operators.star import build_location_dim
-from relata.plans.supplied import _wide
 from relata.sources.reports import block_lines, scan_text_lines
 from relata.sources.scratch import materialize, scratch_path
 from relata.sources.sinks import write_parquet, write_parquet_roundtrip
@@ -31,6 +30,7 @@ from relata.sources.tables import (
     PLACE_REGIONS,
     REPORT_FILES,
     REPORT_LAYOUTS,
+    WIDE_STATS,
     read_table,
     table_stream_source,
 )
@@ -192,7 +192,7 @@ def location_dim_upsert_job(
     into it (twice: the second merge changes nothing)."""
     root = root or scratch_path(spark, "location-dim")
     store = f"{root}/dim_location"
-    write_parquet(build_location_dim(_wide(spark, folder), _regions(spark, folder)), store)
+    write_parquet(build_location_dim(read_table(spark, folder, WIDE_STATS), _regions(spark, folder)), store)
     silver = _silver(spark, folder)
     pipeline.merge_location_dim(store, silver, _regions(spark, folder))
     return pipeline.merge_location_dim(store, silver, _regions(spark, folder))
