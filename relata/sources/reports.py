@@ -8,6 +8,7 @@ data block is sliced out before the lines are exploded.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,8 +48,13 @@ def spread(report_files: DataFrame) -> DataFrame:
     """
     if report_files.isStreaming:
         return report_files
-    cores = report_files.sparkSession.sparkContext.defaultParallelism
-    if report_files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = report_files.sparkSession.sparkContext.defaultParallelism
+        partitions = report_files.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # A remote (Connect) session exposes neither; leave the input as it is.
+        return report_files
+    if partitions >= cores:
         return report_files
     return report_files.repartition(cores)
 

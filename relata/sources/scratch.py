@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,11 +22,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder; on a cluster the setting is required,
     since a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        # A remote (Connect) session has no local context: the setting must name the folder.
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):
