@@ -280,6 +280,34 @@ def region_totals_by_agency(
     )
 
 
+def latest_rate_leaders(
+    newest: DataFrame,
+    metric: str = "mvi_taxa",
+    k: int = 5,
+    star: StarDefinition = DEFAULT_STAR,
+) -> DataFrame:
+    """Per agency, the k non-national locations with the highest newest value of ``metric`` in
+    the latest year the agency reports it for, ties by location.
+
+    The agency's latest year is a max per agency (one row each), joined back; the ranking is
+    ``row_number() <= k`` per agency, which Spark limits to k rows per task before the shuffle,
+    so an agency holding most of the rows still sends only k rows per task.
+    """
+    values = newest.where(
+        (F.col("metric_code") == metric)
+        & (F.col("location") != star.total_label)
+        & F.col("value").isNotNull()
+    ).select("agency", "location", "year", "value")
+    latest = values.groupBy("agency").agg(F.max("year").alias("_latest"))
+    current = values.join(latest, "agency").where(F.col("year") == F.col("_latest"))
+    w = Window.partitionBy("agency").orderBy(F.col("value").desc(), F.col("location").asc())
+    return (
+        current.withColumn("position", F.row_number().over(w).cast("int"))
+        .where(F.col("position") <= k)
+        .select("agency", "year", "position", "location", "value")
+    )
+
+
 def edition_revision_diff(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
     """Values an agency's next edition revised for the same location, metric and year.
 

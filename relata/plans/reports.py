@@ -299,6 +299,11 @@ def agency_disagreement_job(spark: SparkSession, folder: str) -> DataFrame:
     return dlv.agency_disagreement(_newest(spark, folder))
 
 
+def latest_rate_leaders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per agency, the five locations with the highest newest rate in its latest year."""
+    return dlv.latest_rate_leaders(_newest(spark, folder))
+
+
 def region_totals_by_agency_job(spark: SparkSession, folder: str) -> DataFrame:
     """Batch form of the streaming regional totals: newest values summed per agency, region
     and year."""

@@ -290,3 +290,20 @@ def test_delivery_reference_sql(spark, data_root, folder, name):
     expected = sorted(map(repr, con.execute(sql).fetchall()))
     got = sorted(map(repr, (tuple(r) for r in DELIVERY_ORACLES[name](spark, base).collect())))
     assert got == expected
+
+
+def test_latest_rate_leaders(spark, odd):
+    base, _, _, _, silver = odd
+    newest = _newest(silver)
+    by_agency = defaultdict(list)
+    for (a, loc, m, y), v in newest.items():
+        if m == "mvi_taxa" and loc != "Total Nacional" and v["value"] is not None:
+            by_agency[a].append((y, loc, v["value"]))
+    expected = set()
+    for a, rows in by_agency.items():
+        latest = max(y for y, _, _ in rows)
+        ranked = sorted(((loc, val) for y, loc, val in rows if y == latest), key=lambda t: (-t[1], t[0].encode()))
+        for pos, (loc, val) in enumerate(ranked[:5], start=1):
+            expected.add((a, latest, pos, loc, val))
+    got = {tuple(r) for r in reports.latest_rate_leaders_job(spark, base).collect()}
+    assert got == expected
