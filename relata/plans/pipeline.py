@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relata.config import DEFAULT_LAYOUT, DEFAULT_STAR, ReportLayout, StarDefinition
 from relata.functions.text import is_total
@@ -30,7 +31,13 @@ from relata.operators.star import (
     unpivot_prev_curr,
 )
 from relata.sources.scratch import materialize
-from relata.sources.sinks import rebalance_for_write, write_csv, write_parquet
+from relata.sources.sinks import (
+    FACT_PARTITIONS,
+    read_partitioned,
+    rebalance_for_write,
+    write_csv,
+    write_parquet,
+)
 
 SILVER_POSITION = ("source_file", "line_no")
 
@@ -106,10 +113,30 @@ def star_stage(
     )
     counts["dim_metric"] = write_parquet(metric_dimension(spark, star), f"{root}/gold/dim_metric")
     dim = spark.read.parquet(dim_path)
-    counts["fact"] = write_parquet(report_facts(silver, dim, star), f"{root}/gold/fct_mvi")
+    counts["fact"] = write_parquet(
+        report_facts(silver, dim, star), f"{root}/gold/fct_mvi", partition_by=FACT_PARTITIONS
+    )
     return counts
 
 
+REPORT_FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("metric_id", T.LongType()),
+        T.StructField("year", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("file_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+    ]
+)
+
+
+def read_report_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table written by :func:`run_report_to_star` under ``root``, in its column
+    order."""
+    return read_partitioned(REPORT_FACT_SCHEMA, spark, f"{root}/gold/fct_mvi")
+
+
 def run_report_to_star(
     report_files: DataFrame,
     report_layouts: DataFrame,

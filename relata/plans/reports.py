@@ -173,7 +173,7 @@ def run_report_to_star_job(spark: SparkSession, folder: str, root: str | None =
     result = pipeline.run_report_to_star(
         _files(spark, folder), _layouts(spark, folder), _regions(spark, folder), root
     )
-    return spark.read.parquet(f"{result.root}/gold/fct_mvi")
+    return pipeline.read_report_facts(spark, result.root)
 
 
 def layer_row_counts_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -112,22 +112,34 @@ def write_facts_partitioned(facts: DataFrame, path: str) -> DataFrame:
     return back.select(*[F.col(f.name).cast(f.dataType) for f in facts.schema.fields])
 
 
+# The gold fact table is partitioned by year and metric: a question about one year and one
+# metric lists only its folders (static pruning on year, dynamic pruning on the metric through
+# the join with the metric dimension).
+FACT_PARTITIONS = ["year", "metric_id"]
+
+
+def read_partitioned(df_schema, spark, path: str) -> DataFrame:
+    """Read a table written with partition columns back in its original column order and
+    types (partition columns otherwise come last, typed by inference)."""
+    return spark.read.schema(df_schema).parquet(path).select(*df_schema.fieldNames())
+
+
 def write_star(star: Star, root: str) -> Star:
     """Write the three gold tables under ``root`` and return them read back.
 
     The location ids of both the dimension and the facts come from one numbering that was
     written once to the checkpoint folder, so every read sees the same ids and the two tables
-    agree however often they are recomputed.
+    agree however often they are recomputed. Facts are partitioned by year and metric.
     """
     spark = star.facts.sparkSession
     counts = {
         "dim_location": write_parquet(star.dim_location, f"{root}/dim_location"),
         "dim_metric": write_parquet(star.dim_metric, f"{root}/dim_metric"),
-        "fct_mvi": write_parquet(star.facts, f"{root}/fct_mvi"),
+        "fct_mvi": write_parquet(star.facts, f"{root}/fct_mvi", partition_by=FACT_PARTITIONS),
     }
     log.info("gold star written under %s: %s", root, counts)
     return Star(
         spark.read.parquet(f"{root}/dim_location"),
         spark.read.parquet(f"{root}/dim_metric"),
-        spark.read.parquet(f"{root}/fct_mvi"),
+        read_partitioned(star.facts.schema, spark, f"{root}/fct_mvi"),
     )

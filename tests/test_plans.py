@@ -55,3 +55,10 @@ def test_no_pairs_and_no_python(spark, folder, job):
     plan = _plan(job(spark, folder))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert node not in plan
+
+
+def test_gold_sql_prunes_fact_partitions(spark, folder, out_dir):
+    top = supplied.gold_sql_top_locations_job(spark, folder, root=out_dir)
+    plan = _plan(top)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert "dynamicpruning" in plan.lower()
