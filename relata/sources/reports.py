@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 # Line ends: CRLF, a lone CR or a lone LF.
 LINE_END = "\r\n|\r|\n"
 
-_LINE_COLUMNS = ["file_id", "source_file", "line_no", "line"]
-
 
 def decode_body(body: Column) -> Column:
     """Bytes to text: invalid UTF-8 dropped, a leading byte-order mark removed.
@@ -132,9 +130,6 @@ def block_lines(
     )
 
 
-def line_columns() -> list[str]:
-    return list(_LINE_COLUMNS)
-
 
 def read_delivered_files(
     spark,

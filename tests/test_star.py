@@ -253,6 +253,12 @@ def test_sql_over_gold_matches_dataframe_queries(spark, data_root, out_dir):
     assert [tuple(r) for r in totals.collect()] == [
         tuple(r) for r in supplied.region_totals_by_year_job(spark, base).collect()
     ]
+    from relata.plans import gold_sql
+
+    ranked = gold_sql.region_totals_ranked_sql(spark, out_dir)
+    assert [tuple(r) for r in ranked.collect()] == [
+        tuple(r) for r in supplied.region_totals_ranked_job(spark, base).collect()
+    ]
 
 
 def test_sliced_star_equals_filtered_star(spark, small_star_inputs, out_dir):
