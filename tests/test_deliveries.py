@@ -307,3 +307,45 @@ def test_latest_rate_leaders(spark, odd):
             expected.add((a, latest, pos, loc, val))
     got = {tuple(r) for r in reports.latest_rate_leaders_job(spark, base).collect()}
     assert got == expected
+
+
+def test_newest_value_wins_even_when_null(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from relata.operators.deliveries import newest_values
+
+    measures = [f"{m}_{s}" for m in model.METRICS for s in ("prev", "curr")] + ["mvi_variacao_pct"]
+    schema = (
+        "file_id bigint, source_file string, line_no bigint, year_prev int, year_curr int, "
+        "location string, " + ", ".join(f"{c} double" for c in measures)
+        + ", agency string, received_at timestamp"
+    )
+
+    def row(file_id, line_no, year_curr, received, value):
+        cells = [value] * len(measures)
+        return (file_id, f"f{file_id}.csv", line_no, year_curr - 1, year_curr, "Acre", *cells,
+                "a", dt.datetime(2026, 1, received))
+
+    # Made-up deliveries of one agency: edition 2025 twice (the later arrival has a null), a
+    # same-arrival tie broken by file_id, two lines of one file, and an older edition.
+    silver = spark.createDataFrame(
+        [
+            row(1, 10, 2025, 1, 5.0),
+            row(2, 10, 2025, 2, None),
+            row(3, 11, 2024, 9, 7.0),
+            row(4, 12, 2025, 2, None),
+            row(4, 13, 2025, 2, 8.0),
+        ],
+        schema,
+    )
+    got = {
+        (r.metric_code, r.year): (r.value, r.file_id)
+        for r in newest_values(silver).where(F.col("metric_code") == "mvi_taxa").collect()
+    }
+    # File 4 wins (latest arrival, larger file_id than file 2); its line 12 beats line 13.
+    assert got[("mvi_taxa", 2025)] == (None, 4)
+    assert got[("mvi_taxa", 2024)] == (None, 4)
+    # Year 2023 is only reported by the 2024 edition.
+    assert got[("mvi_taxa", 2023)] == (7.0, 3)
