@@ -109,3 +109,14 @@ def test_is_total_exact(spark):
     df = spark.createDataFrame([("Total Nacional",), ("TOTAL NACIONAL",), (None,)], "n string")
     got = [r["t"] for r in df.select(is_total("n", "Total Nacional").alias("t")).collect()]
     assert got == [True, False, False]
+
+
+def test_labels_never_use_an_exponent(spark):
+    df = spark.createDataFrame([(1e10,), (1e-7,), (-0.04,), (1e20,)], "v double")
+    got = [tuple(r) for r in df.select(format_value_label("v", 1), format_value_label("v", 0)).collect()]
+    assert got == [
+        ("10000000000.0", "10000000000"),
+        ("0.0", "0"),
+        ("0.0", "0"),
+        ("100000000000000000000.0", "100000000000000000000"),
+    ]
