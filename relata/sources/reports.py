@@ -2,8 +2,10 @@
 
 A delivery is one row of ``report_files`` with the file's raw bytes in ``body``. Decoding and
 line splitting run as native expressions on each row, so every file is handled inside the task
-that holds it; the only exchange is the join that brings each body to its layout row, and the
-data block is sliced out before the lines are exploded.
+that holds it. The only exchanges are the join that brings each body to its layout row (none
+when the layouts are broadcast or both tables are bucketed by path) and, for an input read as
+fewer partitions than there are cores, one spread across the cores. The data block is sliced
+out before the lines are exploded.
 """
 
 from __future__ import annotations
