@@ -3,8 +3,9 @@ the newest value of every agency, location, metric and year.
 
 An agency re-issues a report every edition (the year after ``year_curr``) and may deliver the
 same path again later, byte-identical or corrected. Each question here is an aggregation keyed
-by path, agency or (agency, location, metric, year), with the winning row chosen by a max over a
-struct, which aggregates partially before the shuffle instead of sorting whole groups.
+by path, agency or (agency, location, year), with the winning row chosen by a max over a struct,
+which aggregates partially before the shuffle. Comparisons across editions or years use windows
+whose groups hold one row per edition or year, so no group grows with the data.
 """
 
 from __future__ import annotations
