@@ -197,3 +197,17 @@ def test_command_line(spark, data_root, out_dir, capsys):
     written = spark.read.parquet(f"{out_dir}/totals")
     assert _rows(written) == _rows(supplied.region_totals_by_year_job(spark, base))
     assert main(["job", "no_such_job", "--folder", base]) == 2
+
+
+def test_report_to_silver_writes_all_outputs(spark, data_root, out_dir):
+    base = str(data_root / "odd")
+    silver = reports.report_to_silver_job(spark, base, root=out_dir)
+    csv_lines = spark.read.text(f"{out_dir}/silver/report_rows_csv")
+    header = csv_lines.first()["value"]
+    assert header.split(",")[:3] == ["file_id", "source_file", "line_no"]
+    assert csv_lines.count() >= silver.count() + 1
+    skipped = spark.read.parquet(f"{out_dir}/silver/skipped_deliveries")
+    files, layouts, _ = _inputs(spark, base)
+    assert _rows(skipped.select("file_id")) == _rows(
+        files.join(layouts, "source_file", "left_anti").select("file_id")
+    )
