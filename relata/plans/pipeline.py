@@ -198,9 +198,10 @@ def merge_newest_values(
     The table keeps the newest line per (agency, location, year) with all its metric values
     and is partitioned by agency and year. Only the (agency, year) partitions present in the
     new rows are read, merged and rewritten (dynamic partition overwrite); a delivery covers two
-    years, so it rewrites two year-partitions of its agency, however large the agency is. The merged rows are
-    written to the checkpoint folder first, so the rewrite never reads the files it replaces.
-    Merging the same deliveries again changes nothing.
+    years, so it rewrites two year-partitions of its agency, however large the agency is. When
+    the table already exists, the merged rows are written to the checkpoint folder first, so
+    the rewrite never reads the files it replaces. Merging the same deliveries again changes
+    nothing.
     """
     spark = silver.sparkSession
     columns = [*ROW_KEYS, *DECISION, *star.metrics]
@@ -210,7 +211,10 @@ def merge_newest_values(
         touched = incoming.select("agency", "year").distinct()
         current = existing.join(touched, ["agency", "year"], "left_semi").select(*columns)
         incoming = incoming.unionByName(current)
-    merged = materialize(newest_rows(incoming, star).select(*columns), "newest-rows")
+    merged = newest_rows(incoming, star).select(*columns)
+    if existing is not None:
+        # The rewrite replaces files this plan reads: cut the lineage first.
+        merged = materialize(merged, "newest-rows")
     (
         rebalance_for_write(merged, ["agency", "year"])
         .write.mode("overwrite")
