@@ -444,3 +444,13 @@ FILTER_STAR_SLICE_SQL = (
     + STAR_JOIN_SQL
     + ") WHERE metric_code = 'mvi_taxa' AND year = 2025 AND NOT is_national"
 )
+
+WIDE_FROM_FACTS_SQL = (
+    "SELECT DISTINCT ON (source_file, line_no) source_file, line_no, location, "
+    + ", ".join(
+        f"CASE WHEN isnan({m}_{y}) THEN NULL ELSE {m}_{y} END AS {m}_{y}"
+        for m in DEFAULT_STAR.metrics
+        for y in DEFAULT_STAR.years
+    )
+    + " FROM wide_stats ORDER BY source_file, line_no"
+)

@@ -42,6 +42,7 @@ ORACLES = {
     "build_fact_table": (supplied.build_fact_table_job, star_ops.RESOLVE_FOREIGN_KEYS_SQL, False),
     "star_join": (supplied.star_join_job, star_ops.STAR_JOIN_SQL, False),
     "filter_star_slice": (supplied.filter_star_slice_job, star_ops.FILTER_STAR_SLICE_SQL, False),
+    "wide_from_facts": (supplied.wide_from_facts_job, star_ops.WIDE_FROM_FACTS_SQL, False),
     "ranked_bar_table": (supplied.ranked_bar_table_job, reporting.RANKED_BAR_TABLE_SQL, False),
     "grouped_bar_table": (supplied.grouped_bar_table_job, reporting.GROUPED_BAR_TABLE_SQL, True),
 }
