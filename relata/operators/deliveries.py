@@ -335,7 +335,9 @@ def edition_revision_diff(silver: DataFrame, star: StarDefinition = DEFAULT_STAR
     )
     by_edition = Window.partitionBy("agency", "location").orderBy("edition")
     following = F.lead(
-        F.struct("edition", F.col("_w.year_prev").alias("year_prev"), F.col("_w.prev").alias("prev"))
+        F.struct(
+            "edition", F.col("_w.year_prev").alias("year_prev"), F.col("_w.prev").alias("prev")
+        )
     ).over(by_edition)
     paired = chosen.select(
         "agency",
@@ -358,7 +360,9 @@ def edition_revision_diff(silver: DataFrame, star: StarDefinition = DEFAULT_STAR
             for m in star.metrics
         ]
     )
-    exploded = paired.select("agency", "location", F.col("year").cast("int").alias("year"), F.inline(cells))
+    exploded = paired.select(
+        "agency", "location", F.col("year").cast("int").alias("year"), F.inline(cells)
+    )
     return exploded.where(
         F.col("first_value").isNotNull()
         & F.col("revised_value").isNotNull()

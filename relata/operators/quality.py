@@ -121,7 +121,11 @@ def lookup_key_check(place_regions: DataFrame) -> DataFrame:
             F.max(attrs).alias("_hi"),
         )
         .where(F.col("copies") > 1)
-        .select("location_name", "copies", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"))
+        .select(
+            "location_name",
+            "copies",
+            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting"),
+        )
     )
 
 
@@ -137,8 +141,8 @@ def reconcile_totals(
     total_label: str = DEFAULT_STAR.total_label,
 ) -> DataFrame:
     """Per ``key`` holding a total row and per count column: the published total (the stored
-    value of the total row with the smallest line_no), the sum of the other rows (nulls and NaN skipped, null if
-    none) and their difference (null when either side is null).
+    value of the total row with the smallest line_no), the sum of the other rows (nulls and NaN
+    skipped, null if none) and their difference (null when either side is null).
 
     One aggregation per key yields both the first total row and the location sums, so a key
     holding a large share of the rows aggregates partially like any other.

@@ -69,7 +69,9 @@ def region_lookup(place_regions: DataFrame) -> DataFrame:
     )
 
 
-def lookup_region(locations: DataFrame, place_regions: DataFrame, key: str = "location") -> DataFrame:
+def lookup_region(
+    locations: DataFrame, place_regions: DataFrame, key: str = "location"
+) -> DataFrame:
     """Attach region_name and state_code by exact name; unmapped rows stay with nulls."""
     lookup = region_lookup(place_regions)
     return locations.join(

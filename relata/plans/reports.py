@@ -192,7 +192,8 @@ def location_dim_upsert_job(
     into it (twice: the second merge changes nothing)."""
     root = root or scratch_path(spark, "location-dim")
     store = f"{root}/dim_location"
-    write_parquet(build_location_dim(read_table(spark, folder, WIDE_STATS), _regions(spark, folder)), store)
+    wide = read_table(spark, folder, WIDE_STATS)
+    write_parquet(build_location_dim(wide, _regions(spark, folder)), store)
     silver = _silver(spark, folder)
     pipeline.merge_location_dim(store, silver, _regions(spark, folder))
     return pipeline.merge_location_dim(store, silver, _regions(spark, folder))

@@ -59,7 +59,8 @@ def assign_surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
 def flag_total_row_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct location with whether it is the national total."""
     names = _wide(spark, folder).select("location").distinct()
-    return names.select("location", is_total("location", DEFAULT_STAR.total_label).alias("is_national"))
+    flag = is_total("location", DEFAULT_STAR.total_label)
+    return names.select("location", flag.alias("is_national"))
 
 
 def lookup_region_job(spark: SparkSession, folder: str) -> DataFrame:
