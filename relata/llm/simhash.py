@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm.components import components
+from relata.llm.tiles import tiles
 from relata.sources.scratch import materialize
 
-TILE_ROWS = 512
 FANOUT = 16
 
 
@@ -91,10 +91,7 @@ def simhash_groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
         for i in range(blocks)
     ))
     dealt = marked.select("code").distinct().select("code", F.inline(keys))
-    sizes = dealt.groupBy("block", "bits").agg(F.ceil(F.count("*") / TILE_ROWS).alias("chunks"))
-    dealt = dealt.join(sizes, ["block", "bits"]).withColumn("own", F.pmod(F.xxhash64("code"), "chunks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    dealt = tiles(dealt, ["block", "bits"], "code")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         codes = rows["code"].to_numpy()
