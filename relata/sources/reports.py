@@ -2,15 +2,13 @@
 
 A delivery is one row of ``report_files`` with the file's raw bytes in ``body``. Decoding and
 line splitting run as native expressions on each row, so every file is handled inside the task
-that holds it. The only exchanges are the join that brings each body to its layout row (none
-when the layouts are broadcast or both tables are bucketed by path) and, for an input read as
-fewer partitions than there are cores, one spread across the cores. The data block is sliced
+that holds it. The only exchange is the join that brings each body to its layout row (none
+when the layouts are broadcast or both tables are bucketed by path). The data block is sliced
 out before the lines are exploded.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,29 +37,9 @@ def split_lines(text: Column) -> Column:
     )
 
 
-def spread(report_files: DataFrame) -> DataFrame:
-    """Give a small batch of deliveries at least one partition per core.
-
-    Decoding and parsing are CPU-bound per file. A large input already arrives in many splits
-    and is returned unchanged (no shuffle); only an input read as fewer partitions than the
-    cluster has cores is redistributed, which is cheap precisely because it is small.
-    """
-    if report_files.isStreaming:
-        return report_files
-    try:
-        cores = report_files.sparkSession.sparkContext.defaultParallelism
-        partitions = report_files.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # A remote (Connect) session exposes neither; leave the input as it is.
-        return report_files
-    if partitions >= cores:
-        return report_files
-    return report_files.repartition(cores)
-
-
 def scan_text_lines(report_files: DataFrame) -> DataFrame:
     """One row per line of every delivery: file_id, source_file, line_no (from 0), line."""
-    return spread(report_files).select(
+    return report_files.select(
         "file_id",
         "source_file",
         F.posexplode(split_lines(decode_body(F.col("body")))).alias("line_no", "line"),
@@ -100,7 +78,7 @@ def block_lines(
     columns to carry along (for example ``agency`` or ``year_curr``).
     """
     keep = keep or []
-    framed = attach_layouts(spread(report_files), report_layouts)
+    framed = attach_layouts(report_files, report_layouts)
     # Lines are computed once per body in their own projection; the slice then reads them.
     split = framed.select(
         "file_id",

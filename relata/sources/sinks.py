@@ -34,7 +34,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if partition_by:
         observed = rebalance_for_write(observed, partition_by)
-    writer = observed.write.mode("overwrite")
+    # Static: a session set to dynamic overwrite would keep rows of the old table.
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
