@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.llm.components import components
-from relata.llm.tiles import tiles
+from relata.llm.tiles import TILE_ROWS, tiles
 from relata.sources.scratch import materialize
 
 FANOUT = 16
@@ -92,13 +92,16 @@ def simhash_groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
     ))
     dealt = marked.select("code").distinct().select("code", F.inline(keys))
     dealt = tiles(dealt, ["block", "bits"], "code")
+    # Small blocks share a call: the index compares whole codes, so only true links come out.
+    calls = marked.count() * blocks // TILE_ROWS + 1
+    dealt = dealt.withColumn("call", F.pmod(F.xxhash64("block", "bits", "low", "high"), F.lit(calls)))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         codes = rows["code"].to_numpy()
         first = codes[near_codes(codes.view(np.uint64), distance)]
         return pd.DataFrame({"a": codes, "b": first})[codes != first]
 
-    edges = dealt.groupBy("block", "bits", "low", "high").applyInPandas(link, "a long, b long")
+    edges = dealt.groupBy("call").applyInPandas(link, "a long, b long")
     groups = components(edges)
     found = marked.join(groups, marked["code"] == groups["node"], "left")
     found = found.withColumn("group", F.coalesce("component", "code"))
