@@ -2,7 +2,9 @@
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -11,7 +13,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP = 1024
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
+MAY_SPLIT = re.compile("[İ\u0590-\U0010ffff]")  # lower-casing or composing may add marks to these
+
+
+class WordIds:
+    """Ids of words as little-endian bytes, kept for later texts of the same Python worker."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.model = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}
+        self.ends = np.zeros(self.model.get_vocab_size(), bool)
+        self.ends[[i for piece, i in self.model.get_vocab().items() if piece.endswith("</w>")]] = True
+
+    def single(self, words: list[str]) -> None:
+        for w, e in zip(words, self.model.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[w] = np.array(e.ids, "<u4").tobytes()
+
+    def learn(self, words: set[str]) -> None:
+        """Letters before closing punctuation are encoded together, and cut at their word ends."""
+        parts = {}
+        for w in words:
+            stem = w.rstrip(".,;:!?")
+            if stem.isalpha() and not MAY_SPLIT.search(stem):
+                parts[w] = stem.lower() if stem.isascii() else stem, w[len(stem):]
+        stems = list({s for s, _ in parts.values() if s not in self.known})
+        if stems:
+            ids = np.array(self.model.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = (np.flatnonzero(self.ends[ids]) + 1) * 4
+            data, start = ids.tobytes(), 0
+            for s, end in zip(stems, cuts.tolist(), strict=True):
+                self.known[s] = data[start:end]
+                start = end
+        others = {w for w in words if w not in parts} | {t for _, t in parts.values()}
+        self.single([w for w in others if w not in self.known])
+        for w, (stem, tail) in parts.items():
+            self.known[w] = self.known[stem] + self.known[tail]
+
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = {w for w in words if w not in self.known}
+        if new:
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
 
 
 def even_windows(sizes: list[int], room: int) -> list[int]:
@@ -40,9 +94,10 @@ def even_windows(sizes: list[int], room: int) -> list[int]:
             own = place.pop(len(sizes) + k)
             place[a], place[b] = own[spot], own[spot[::-1]]
         windows = [int(place[i][0]) for i in range(len(sizes))]
-        if np.bincount(windows, sizes).max() <= room:
+        most = np.bincount(windows, sizes).max()
+        if most <= room:
             return windows
-        count += 1
+        count += max(1, int(count * (most / room - 1) / 2))
 
 
 def pack(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: int = 2) -> DataFrame:
@@ -54,9 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: int = 2) ->
     columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        model, known = Tokenizer.from_file(tokenizer), {}
+        encode = word_ids(tokenizer).encode
         end = np.uint32(end_id).tobytes()
         sequence, rest, out = TaskContext.get().partitionId() << 32, [], []
 
@@ -71,13 +124,7 @@ def pack(docs: DataFrame, tokenizer: str, room: int = 4096, end_id: int = 2) ->
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                words = (text or "").replace("\n", " ").split(" ")
-                if len(known) > CACHED_WORDS:
-                    known.clear()
-                new = list({w for w in words if w not in known})
-                for w, e in zip(new, model.encode_batch(new, add_special_tokens=False) if new else ()):
-                    known[w] = np.array(e.ids, "<u4").tobytes()
-                ids = b"".join(map(known.__getitem__, words)) + end
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 for start in range(0, total, room):
                     piece = ids[4 * start : 4 * (start + room)]
