@@ -67,7 +67,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 def extract_text(pages: DataFrame, labelled: DataFrame, sample_rows: int = 500) -> DataFrame:
     """``pages`` with text; weights come from at most ``sample_rows`` labelled pages."""
-    rows = labelled.where("html like '%<article%'").orderBy("page_id").select("html").limit(sample_rows).collect()
+    marked = labelled.where("html like '%<article%'").select("page_id", "html")
+    last = marked.select("page_id").orderBy("page_id").limit(sample_rows).agg(F.max("page_id")).first()[0]
+    rows = marked.where(F.col("page_id") <= F.lit(last)).select("html").limit(sample_rows).collect()
     weights = learn_weights([r[0] for r in rows])
 
     @F.pandas_udf("string")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
@@ -56,14 +56,25 @@ class LanguageFilters:
         return self.langs[best], float(real[best] / max(real.sum(), 1e-12))
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = 4000) -> DataFrame:
+def bounded_sample(labelled: DataFrame, most: int) -> list[Row]:
+    """(text, lang) of the ``most`` different labelled texts with the least hashes.
+
+    Only hashes are sorted: whole texts leave the executors for the chosen rows alone.
+    """
+    known = labelled.where("text is not null and lang is not null")
+    known = known.select("text", "lang", F.xxhash64("text", "lang").alias("hash"))
+    last = known.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
+    chosen = known.where(F.col("hash") <= F.lit(last).cast("long"))
+    return chosen.groupBy("hash").agg(F.first("text").alias("text"), F.first("lang").alias("lang")).collect()
+
+
+def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1000) -> DataFrame:
     """``docs`` with lang_pred and score; ``und`` and 0 for null texts and texts without letters.
 
     The filters are fitted on at most ``sample_rows`` rows of ``labelled`` (text, lang).
     """
-    sample = labelled.where("text is not null and lang is not null").select("text", "lang")
-    rows = sample.orderBy(F.xxhash64("text"), "lang").limit(sample_rows).collect()
-    filters = docs.sparkSession.sparkContext.broadcast(LanguageFilters([r[0] for r in rows], [r[1] for r in rows]))
+    rows = bounded_sample(labelled, sample_rows)
+    filters = docs.sparkSession.sparkContext.broadcast(LanguageFilters([r.text for r in rows], [r.lang for r in rows]))
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
