@@ -29,6 +29,14 @@ def _desc_nulls_last(c: str | Column) -> Column:
 # Rankings over the star
 
 
+def largest_rows(
+    wide: DataFrame, column: str, k: int, star: StarDefinition = DEFAULT_STAR
+) -> DataFrame:
+    """The k non-national wide rows with the largest ``column``; nulls and NaN last, ties by name."""
+    named = wide.where(F.col("location").isNotNull() & ~is_total("location", star.total_label))
+    return named.orderBy(_desc_nulls_last(nan_to_null(F.col(column))), "location").limit(k)
+
+
 def top_locations_by_metric(
     joined: DataFrame,
     metric: str = "mvi_taxa",

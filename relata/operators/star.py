@@ -315,6 +315,35 @@ def silver_to_star(
     )
 
 
+def located_facts(
+    wide: DataFrame,
+    place_regions: DataFrame,
+    metrics: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+    star: StarDefinition = DEFAULT_STAR,
+    per_location: bool = False,
+) -> DataFrame:
+    """The joined star without its ids: location_name, region, is_national, metric_code, year, value.
+
+    Names meet the region lookup directly, before the unpivot, so no ids are numbered. With
+    ``per_location`` each location's values are summed first: enough for sums over regions, and
+    only one partial row per location and task is shuffled.
+    """
+    columns = [name for *_, name in fact_cells(wide.columns, star)]
+    rows = wide.where(F.col("location").isNotNull()).select("location", *columns)
+    if per_location:
+        sums = [F.sum(nan_to_null(F.col(c).cast("double"))).alias(c) for c in columns]
+        rows = rows.groupBy("location").agg(*sums)
+    located = lookup_region(rows, place_regions).select(
+        F.col("location").alias("location_name"),
+        F.col("region_name").alias("region"),
+        is_total(F.col("location"), star.total_label).alias("is_national"),
+        *columns,
+    )
+    keys = ["location_name", "region", "is_national"]
+    return unpivot_metric_year(located, keys, star, only=(metrics, years))
+
+
 def filter_star_slice(
     joined: DataFrame, metric_code: str, year: int | None = None, include_national: bool = False
 ) -> DataFrame:

@@ -109,7 +109,7 @@ def filter_star_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_year_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct fact years with their text labels."""
-    facts = supplied_star(spark, folder).facts
+    facts = star_ops.unpivot_metric_year(_wide(spark, folder), ["location"])
     return facts.select("year").distinct().select("year", cast_year_label("year").alias("label"))
 
 
@@ -140,15 +140,27 @@ def wide_from_facts_job(spark: SparkSession, folder: str) -> DataFrame:
 # Questions over the star
 
 
+def _located(
+    spark: SparkSession,
+    folder: str,
+    metrics: list[str] | None = None,
+    years: list[int] | None = None,
+    per_location: bool = False,
+) -> DataFrame:
+    wide, regions = _wide(spark, folder), _regions(spark, folder)
+    return star_ops.located_facts(wide, regions, metrics, years, per_location=per_location)
+
+
 def _deaths(spark: SparkSession, folder: str) -> DataFrame:
-    """The star's total-death facts (both years), the input of the regional totals."""
-    return supplied_star(spark, folder).joined(["mvi_absoluto"])
+    """Total deaths per location (both years), the input of the regional totals."""
+    return _located(spark, folder, ["mvi_absoluto"], per_location=True)
 
 
 def top_locations_by_metric_job(spark: SparkSession, folder: str) -> DataFrame:
     """The five non-national locations with the highest 2025 rate, with their region."""
-    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
-    return analytics.top_locations_by_metric(joined)
+    best = analytics.largest_rows(_wide(spark, folder), "mvi_taxa_2025", 5)
+    located = star_ops.located_facts(best, _regions(spark, folder), ["mvi_taxa"], [2025])
+    return analytics.top_locations_by_metric(located)
 
 
 def region_totals_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,30 +185,27 @@ def region_share_of_national_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sum_by_group_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of fact values per region, metric and year, national rows included."""
-    return analytics.sum_by_group(supplied_star(spark, folder).joined())
+    return analytics.sum_by_group(_located(spark, folder, per_location=True))
 
 
 def region_totals_all_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every count metric summed per region and year over non-national locations."""
-    return analytics.region_totals_all_metrics(supplied_star(spark, folder).joined())
+    return analytics.region_totals_all_metrics(_located(spark, folder, per_location=True))
 
 
 def top_locations_per_region_job(spark: SparkSession, folder: str) -> DataFrame:
     """The three highest 2025 rates within each region."""
-    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
-    return analytics.top_locations_per_region(joined)
+    return analytics.top_locations_per_region(_located(spark, folder, ["mvi_taxa"], [2025]))
 
 
 def rank_within_region_job(spark: SparkSession, folder: str) -> DataFrame:
     """Non-national locations ranked by their 2025 rate inside their region."""
-    joined = supplied_star(spark, folder).joined(["mvi_taxa"], [2025])
-    return analytics.rank_within_region(joined)
+    return analytics.rank_within_region(_located(spark, folder, ["mvi_taxa"], [2025]))
 
 
 def rate_quantiles_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of the rate per region and year."""
-    joined = supplied_star(spark, folder).joined(["mvi_taxa"])
-    return analytics.rate_quantiles_approx(joined)
+    return analytics.rate_quantiles_approx(_located(spark, folder, ["mvi_taxa"]))
 
 
 def rate_outliers_by_region_job(spark: SparkSession, folder: str) -> DataFrame:

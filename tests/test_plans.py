@@ -62,3 +62,18 @@ def test_gold_sql_prunes_fact_partitions(spark, folder, out_dir):
     plan = _plan(top)
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     assert "dynamicpruning" in plan.lower()
+
+
+def test_region_questions_number_no_locations(spark, folder, monkeypatch):
+    def fail(*_):
+        raise AssertionError("numbered locations")
+
+    monkeypatch.setattr("relata.operators.star.assign_surrogate_keys", fail)
+    for job in (
+        supplied.top_locations_by_metric_job,
+        supplied.region_totals_by_year_job,
+        supplied.sum_by_group_job,
+        supplied.top_locations_per_region_job,
+        supplied.cast_year_label_job,
+    ):
+        job(spark, folder)
