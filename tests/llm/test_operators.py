@@ -38,6 +38,30 @@ def test_lines_within_one_edit_go_once(spark):
     assert got == {1: f"{line}\nshort", 2: "first\nshort", 3: None, 4: "", 5: ""}
 
 
+def test_many_lines_that_share_a_half_equal_brute_force(spark):
+    rng = np.random.default_rng(5)
+    base = "0123456789" * 4
+    lines = list(dict.fromkeys(
+        base[:i] + "abcd"[c] + base[i + gap :] for i, c, gap in zip(rng.integers(20, 40, 400), rng.integers(0, 4, 400), rng.integers(0, 3, 400))
+    ))
+
+    def near(x: str, y: str) -> bool:
+        if len(x) > len(y):
+            x, y = y, x
+        cut = [i for i in range(len(y)) if x[:i] == y[:i] and x[i + (len(x) == len(y)) :] == y[i + 1 :]]
+        return len(y) - len(x) <= 1 and bool(cut)
+
+    label = list(range(len(lines)))
+    for _ in lines:
+        new = [min(label[j] for j, y in enumerate(lines) if j == i or near(x, y)) for i, x in enumerate(lines)]
+        if new == label:
+            break
+        label = new
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = {r["doc_id"] for r in dedup_lines(docs).where("text <> ''").collect()}
+    assert got == {i for i, own in enumerate(label) if own == i}
+
+
 def test_mix_reaches_quotas(spark):
     assert quotas([10, 100], [3, 1], 3) == [30.0, 80.0]
     assert route([([0], 10), ([0, 1], 10)], [15, 15], 3) in ([15, 15], [10, 20], [20, 10])
