@@ -58,10 +58,11 @@ def dedup_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """
     docs = docs.withColumn("_own", F.xxhash64("doc_id", "text"))
     lines = docs.select("doc_id", F.col("_own").alias("own"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    size = F.length("line")
-    lines = lines.where(size >= least_chars).withColumns({"id": F.xxhash64("line"), "at": F.struct("doc_id", "own", "no")})
-    halves = F.array(*(h for n in (size, size - 1) for h in _halves(n, F.lit(0), n)))
-    firsts = lines.groupBy("id").agg(F.min("at").alias("first"), F.count("*").alias("copies"), F.first(halves).alias("halves"))
+    lines = lines.withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars)
+    lines = lines.withColumns({"id": F.xxhash64("line"), "at": F.struct("doc_id", "own", "no")})
+    halves = F.array(*(h for n in (F.col("chars"), F.col("chars") - 1) for h in _halves(n, F.lit(0), n)))
+    firsts = lines.select("id", "at", halves.alias("halves")).groupBy("id")
+    firsts = firsts.agg(F.min("at").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     firsts = materialize(firsts, "lines")
     groups = components(_near_lines(firsts, lines)).withColumnRenamed("node", "id")
     classes = materialize(groups.join(firsts.select("id", "first"), "id"), "classes")
