@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,52 +177,27 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # Keeping gold current
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at ``path``, or None when nothing has been written there yet."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    try:
-        return reader.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def merge_newest_values(
     store: str, silver: DataFrame, star: StarDefinition = DEFAULT_STAR
 ) -> DataFrame:
     """Merge silver rows (with agency and received_at) into the newest-value table at
     ``store`` and return its values, one row per agency, location, metric and year.
 
-    The table keeps the newest line per (agency, location, year) with all its metric values
-    and is partitioned by agency and year. Only the (agency, year) partitions present in the
-    new rows are read, merged and rewritten (dynamic partition overwrite); a delivery covers two
-    years, so it rewrites two year-partitions of its agency, however large the agency is. When
-    the table already exists, the merged rows are written to the checkpoint folder first, so
-    the rewrite never reads the files it replaces. Merging the same deliveries again changes
-    nothing.
+    The table is partitioned by agency and year and only ever grows: a merge appends the newest
+    line per (agency, location, year) of the new rows, and readers keep the newest line of all.
+    A merge that stops half-way therefore loses nothing, and merging the same deliveries again
+    changes no value.
     """
-    spark = silver.sparkSession
     columns = [*ROW_KEYS, *DECISION, *star.metrics]
-    incoming = delivery_rows(silver, star).select(*columns)
-    existing = _read_or_none(spark, store, incoming.schema)
-    if existing is not None:
-        touched = incoming.select("agency", "year").distinct()
-        current = existing.join(touched, ["agency", "year"], "left_semi").select(*columns)
-        incoming = incoming.unionByName(current)
-    merged = newest_rows(incoming, star).select(*columns)
-    if existing is not None:
-        # The rewrite replaces files this plan reads: cut the lineage first.
-        merged = materialize(merged, "newest-rows")
+    incoming = newest_rows(delivery_rows(silver, star), star).select(*columns)
     (
-        rebalance_for_write(merged, ["agency", "year"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rebalance_for_write(incoming, ["agency", "year"])
+        .write.mode("append")
         .partitionBy("agency", "year")
         .parquet(store)
     )
-    stored = spark.read.schema(incoming.schema).parquet(store).select(*columns)
-    return as_values(stored, star)
+    stored = silver.sparkSession.read.schema(incoming.schema).parquet(store).select(*columns)
+    return as_values(newest_rows(stored, star), star)
 
 
 def merge_location_dim(

@@ -274,14 +274,14 @@ def incremental_star_upsert_job(
     cutoff: str = "2022-01-01 00:00:00",
 ) -> DataFrame:
     """Merge the deliveries into a newest-value table in two steps: those received before
-    ``cutoff``, then all of them (the earlier ones again, which changes nothing)."""
+    ``cutoff``, then the others."""
     root = root or scratch_path(spark, "newest-values")
     store = f"{root}/newest_values"
     # Silver is parsed once and written; both merges read the written rows.
     silver = materialize(_silver(spark, folder, keep=["agency", "received_at"]), "silver")
-    early = silver.where(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
-    pipeline.merge_newest_values(store, early)
-    merged = pipeline.merge_newest_values(store, silver)
+    early = F.coalesce(F.col("received_at") < F.to_timestamp(F.lit(cutoff)), F.lit(False))
+    pipeline.merge_newest_values(store, silver.where(early))
+    merged = pipeline.merge_newest_values(store, silver.where(~early))
     return merged.select("agency", "location", "metric_code", "year", "value", "file_id")
 
 
