@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP = 1024
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000  # about 350 MB
 MAY_SPLIT = re.compile("[İ\u0590-\U0010ffff]")  # lower-casing or composing may add marks to these
 
 
@@ -38,8 +38,11 @@ class WordIds:
         parts = {}
         for w in words:
             stem = w.rstrip(".,;:!?")
-            if stem.isalpha() and not MAY_SPLIT.search(stem):
-                parts[w] = stem.lower() if stem.isascii() else stem, w[len(stem):]
+            if stem.isalpha():
+                if stem.isascii():
+                    parts[w] = stem.lower(), w[len(stem):]
+                elif not MAY_SPLIT.search(stem):
+                    parts[w] = stem, w[len(stem):]
         stems = list({s for s, _ in parts.values() if s not in self.known})
         if stems:
             ids = np.array(self.model.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
@@ -48,16 +51,17 @@ class WordIds:
             for s, end in zip(stems, cuts.tolist(), strict=True):
                 self.known[s] = data[start:end]
                 start = end
-        others = {w for w in words if w not in parts} | {t for _, t in parts.values()}
-        self.single([w for w in others if w not in self.known])
+        others = (words.difference(parts) | {t for _, t in parts.values()}).difference(self.known)
+        if others:
+            self.single(list(others))
         for w, (stem, tail) in parts.items():
-            self.known[w] = self.known[stem] + self.known[tail]
+            self.known[w] = self.known[stem] + self.known[tail] if tail else self.known[stem]
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = {w for w in words if w not in self.known}
+        new = set(words).difference(self.known)
         if new:
             self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
