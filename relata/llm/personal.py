@@ -43,7 +43,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
             end += 1
         out += [("email", *m.span()) for m in EMAIL.finditer(text, start, end)]
         at = text.find("@", end)
-    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) <= 255 for part in m[0].split("."))]
     for kind, pattern, low, high in (("card", CARD, 13, 19), ("phone", PHONE, 9, 15)):
         for m in pattern.finditer(text):
             digits = re.sub("[^0-9]", "", m[0])
