@@ -11,22 +11,57 @@ from pyspark.sql import functions as F
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)", re.I | re.S)
 INLINE = {"a", "abbr", "b", "br", "code", "em", "i", "img", "small", "span", "strong", "sub", "sup", "u", "wbr"}
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ASIDE = {"aside", "button", "footer", "form", "head", "header", "nav", "noscript", "select", "template"}
-NOTICE = re.compile(r"\b(ad|ads|advert\w*|banner|comments?|cookie\w*|notice|promo|share|sidebar|sponsored)\b", re.I)
+CONTENT = {"html", "body", "main", "article"}
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+WORD = r"(?:ads?|advert\w*?|banner|comments?|cookie\w*?|notice|promo|share|sidebar|sponsored)"
+NOTICE = re.compile(rf"{WORD}(?:[-_]{WORD})*", re.I)
+# Open elements that a start tag ends when their own end tags were left out.
+ENDED = dict.fromkeys(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), {"p"}
+) | {
+    "li": {"p", "li"}, "dt": {"p", "dt", "dd"}, "dd": {"p", "dt", "dd"}, "option": {"option"},
+    "td": {"p", "td", "th"}, "th": {"p", "td", "th"}, "tr": {"p", "td", "th", "tr"}, "tbody": {"p", "td", "th", "tr", "thead", "tbody"},
+}
+
+
+def is_notice(attributes: str) -> bool:
+    """Whether a class or the id consists of notice words only, as in ``ad`` or ``cookie-notice``."""
+    named = (a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id"))
+    return any(NOTICE.fullmatch(x) for value in named for x in value.split())
 
 
 def tokens(page: str) -> list[tuple[str, str, bool]]:
-    """(kind, text, in the article element): kind is a tag, or ``word:`` and its block element."""
-    out, block, skip, inside = [], "", [], False
+    """(kind, text, in the article element): kind is a tag, or ``word:`` and its block element.
+
+    Text beside the content is ``word:aside``. It ends with its element, also where the end tag is
+    left out; a form around the article or main element is not beside the content.
+    """
+    out, block, inside = [], "", False
+    opened, aside = [], 0  # aside: how many elements are open up to the outermost one beside the content
     for m in TOKEN.finditer(page):
         close, name, attributes, text = m[2], (m[3] or "").lower(), m[4] or "", m[5]
+        if opened and opened[-1] == "head" and (text.strip() if text is not None else name and not close and name not in IN_HEAD):
+            opened.pop()
+        if name and close and name in opened or name == "body" and "head" in opened:
+            while opened.pop() != (name if close else "head"):
+                pass
+        elif name and not close:
+            while opened and opened[-1] in ENDED.get(name, ()):
+                opened.pop()
+        if len(opened) < aside:
+            aside = 0
         if text is not None:
-            out.append(("word:aside" if skip else f"word:{block}", text, inside))
+            out.append(("word:aside" if aside else f"word:{block}", text, inside))
         elif name:
-            if skip and name == skip[0]:
-                skip = skip[1:] if close else [name, *skip]
-            elif not skip and not close and (name in ASIDE or NOTICE.search(attributes)):
-                skip = [name]
+            if not close and name not in VOID and name not in INLINE:
+                opened.append(name)
+                if name in ("article", "main") and aside and opened[aside - 1] == "form":
+                    aside = 0
+                if not aside and name not in CONTENT and (name in ASIDE or is_notice(attributes)):
+                    aside = len(opened)
             if name == "article":
                 inside = not close
             if name not in INLINE:
