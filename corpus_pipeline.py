@@ -23,9 +23,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    kept = simhash_groups(docs, words=3, distance=3).where("doc_id = component_id")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: the least doc_id, null last; ties go by text, then by row."""
+    columns, row = docs.columns, F.monotonically_increasing_id()
+    docs = materialize(docs.withColumn("_row", row), "rows")
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"), F.col("_row").alias("row"))
+    groups = simhash_groups(docs.select(rank.alias("doc_id"), "text"), words=3, distance=3)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return docs.join(kept, "_row", "left_semi").select(columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
