@@ -14,8 +14,12 @@ from relata.sources.scratch import materialize
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; null texts and texts without letters go."""
-    return identify_language(docs, docs).where("lang_pred <> 'und'").select(docs.columns)
+    """Documents in a recognisable language; null texts and texts without letters go.
+
+    Where no row names its language, none can be learned, and every text with letters stays.
+    """
+    known = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
+    return identify_language(docs, docs).where(known).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages of the corpus pipeline on small rows made up here."""
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, keep_languages
 
 COLUMNS = "doc_id long, text string, source string"
 
@@ -10,3 +10,9 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     rows = [(1, one, "a"), (1, one, "a"), (2, one, "b"), (None, two, "a"), (None, three, "a"), (None, three, "a"), (4, three, "b"), (1, "same id but other words in here", "a")]
     got = drop_near_duplicates(spark, spark.createDataFrame(rows, COLUMNS).repartition(3), "").collect()
     assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[6], rows[7]], key=str)
+
+
+def test_texts_stay_where_no_language_is_named(spark):
+    rows = [(1, "the dog", None), (2, "собака", None), (3, None, None), (4, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in keep_languages(spark, docs, "").collect()} == {1, 2}
