@@ -53,14 +53,16 @@ def _near_lines(firsts: DataFrame, lines: DataFrame) -> DataFrame:
 def dedup_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     """``docs`` with each line kept only where it, or a line linked to it by single edits, comes first.
 
-    First means by doc_id, then line number. Lines under ``least_chars`` characters stay, as do
-    null texts. Fully equal rows count as one document and stay equal. Adds n_removed.
+    First means by doc_id, then line number. Lines under ``least_chars`` characters are linked to
+    equal lines only; blank lines and null texts stay. Fully equal rows count as one document and
+    stay equal. Adds n_removed.
     """
     docs = docs.withColumn("_own", F.xxhash64("doc_id", "text"))
     lines = docs.select("doc_id", F.col("_own").alias("own"), F.posexplode(F.split("text", "\n")).alias("no", "line"))
-    lines = lines.withColumn("chars", F.length("line")).where(F.col("chars") >= least_chars)
+    lines = lines.withColumn("chars", F.length("line")).where(F.col("line").rlike(r"\S"))
     lines = lines.withColumns({"id": F.xxhash64("line"), "at": F.struct("doc_id", "own", "no")})
     halves = F.array(*(h for n in (F.col("chars"), F.col("chars") - 1) for h in _halves(n, F.lit(0), n)))
+    halves = F.when(F.col("chars") >= least_chars, halves)
     firsts = lines.select("id", "at", halves.alias("halves")).groupBy("id")
     firsts = firsts.agg(F.min("at").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves"))
     firsts = materialize(firsts, "lines")

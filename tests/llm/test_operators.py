@@ -35,7 +35,13 @@ def test_lines_within_one_edit_go_once(spark):
     line = "a line that is long enough to count"
     rows = [(1, f"{line}\nshort"), (2, f"first\n{line}s\nshort"), (3, None), (4, line[1:]), (5, "")]
     got = {r[0]: r[1] for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: f"{line}\nshort", 2: "first\nshort", 3: None, 4: "", 5: ""}
+    assert got == {1: f"{line}\nshort", 2: "first", 3: None, 4: "", 5: ""}
+
+
+def test_short_lines_go_when_equal_and_blank_ones_stay(spark):
+    rows = [(1, "short\n\n \nend"), (2, "shore\n\n \nshort\nend")]
+    got = {r[0]: (r[1], r[2]) for r in dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("short\n\n \nend", 0), 2: ("shore\n\n ", 2)}
 
 
 def test_many_lines_that_share_a_half_equal_brute_force(spark):
