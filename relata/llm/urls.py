@@ -1,14 +1,16 @@
 """URL verdicts by rules, then by logistic regression on hashed character n-grams."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.sources.scratch import scratch_path
+
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 # A small labelled table, made up: names of unwanted and of ordinary sites.
-BLOCKED = ["spam-farm", "cheap-pills", "adult-x", "casino-win", "free-pills", "adult-cams", "spam-links", "xxx-adult", "pills-online", "win-casino", "link-farm", "cheap-meds"]
+BLOCKED = ["free-pills", "adult-cams", "spam-links", "xxx-adult", "pills-online", "win-casino", "link-farm", "cheap-meds", "casino-bonus", "spam-mail", "adult-chat", "free-spins", "best-bets", "cheap-loans"]
 ALLOWED = ["gardening", "thenews", "city-library", "weather", "recipes", "university", "museum", "the-times", "football", "travelnotes", "health", "bookshop"]
 
 
@@ -27,7 +29,11 @@ def url_parts(urls: DataFrame) -> DataFrame:
 
 
 def judge_urls(urls: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
-    """Adds host, path, rule and verdict. The longest fitting rule decides, else the model."""
+    """Adds host, path, rule and verdict. The longest fitting rule decides, else the model.
+
+    Columns of these names in ``urls`` are replaced. A null url has an empty host and path and is
+    judged like any other; repeated rows get equal verdicts.
+    """
     def vectors(df: DataFrame) -> DataFrame:
         full = F.concat(F.lit("^"), "host", F.lit("$"), "path")
         grams = F.flatten(F.array(*(
@@ -37,7 +43,11 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: list[tuple[str, str]
         return HashingTF(numFeatures=1 << 14, binary=True, inputCol="_grams", outputCol="_vector").transform(df.withColumn("_grams", grams))
 
     model = LogisticRegression(featuresCol="_vector", regParam=0.01, maxIter=50, predictionCol="_blocked", probabilityCol="_p", rawPredictionCol="_raw")
-    found = model.fit(vectors(url_parts(labelled))).transform(vectors(url_parts(urls)))
+    # A fitted model keeps its training summary, which holds the session and cannot be sent to
+    # executors; the saved model does not.
+    path = scratch_path(urls.sparkSession, "url-model")
+    model.fit(vectors(url_parts(labelled))).save(path)
+    found = LogisticRegressionModel.load(path).transform(vectors(url_parts(urls)))
     rule, verdict = F.lit(None).cast("string"), F.when(F.col("_blocked") > 0, "block").otherwise("allow")
     for text, says in sorted(rules, key=lambda r: len(r[0])):
         host, _, path = text.partition("/")

@@ -14,6 +14,7 @@ from relata.llm.mixing import mix_sources, quotas, route
 from relata.llm.packing import even_windows, pack
 from relata.llm.personal import LABELLED, find_personal_data
 from relata.llm.urls import RULES, judge_urls, labelled_urls
+from relata.sources.sinks import write_parquet
 
 
 def test_embedding_links_equal_brute_force(spark):
@@ -108,7 +109,8 @@ def test_personal_data(spark):
     assert rows[1]["base"] == ""
 
 
-def test_url_verdicts(spark):
+def test_url_verdicts(spark, out_dir):
+    write_parquet(spark.range(3), f"{out_dir}/counted")  # sessions that observed a write judge urls too
     rows = ["http://a.com/x", "http://b.example.com/en/1", "http://www.example.com/en/1", "https://spam-farm.example.org/en/2?x", None, "x"]
     got = judge_urls(spark.createDataFrame([(u,) for u in rows], "url string"), labelled_urls(spark), RULES).collect()
     assert [r["rule"] for r in got] == ["com/", "example.com/en/", "www.example.com/en/", None, None, None]
