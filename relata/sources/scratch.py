@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +52,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/relata-scratch/{label}-{uuid.uuid4().hex}"
 
 
+# Spark's setting that deletes a query's shuffle files when the query ends, not when the driver
+# happens to collect garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed_at_end(spark: SparkSession) -> Iterator[None]:
+    """Queries run inside leave no shuffle files behind; the session's own setting comes back."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the checkpoint root and return it read back."""
+    """Write ``df`` once as Parquet under the checkpoint root and return it read back.
+
+    The written rows replace the shuffles behind them, whose files are removed at once: a job of
+    many steps holds the disk of one.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    df.write.parquet(path)
+    with shuffles_removed_at_end(spark):
+        df.write.parquet(path)
     # Read with the written schema: an empty result leaves no file to infer one from.
     return spark.read.schema(df.schema).parquet(path)
