@@ -10,6 +10,8 @@ whose groups hold one row per edition or year, so no group grows with the data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,9 +162,11 @@ def delivery_rows(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> Dat
     return exploded.select(*ROW_KEYS, *DECISION, *star.metrics)
 
 
-def newest_rows(rows: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFrame:
-    """Per (agency, location, year) the line of the newest delivery, in :func:`delivery_rows`
-    shape.
+def newest_rows(
+    rows: DataFrame, star: StarDefinition = DEFAULT_STAR, keys: Sequence[str] = tuple(ROW_KEYS)
+) -> DataFrame:
+    """Per (agency, location, year), or other ``keys``, the line of the newest delivery, in
+    :func:`delivery_rows` shape.
 
     Newest means the largest edition, then the latest arrival, then the largest file_id; within
     it the smallest line_no. Its values win even when null. A max over a struct does not
@@ -177,8 +181,8 @@ def newest_rows(rows: DataFrame, star: StarDefinition = DEFAULT_STAR) -> DataFra
         "line_no",
         *star.metrics,
     )
-    return rows.groupBy(*ROW_KEYS).agg(F.max(rank).alias("_w")).select(
-        *ROW_KEYS, *[F.col(f"_w.{c}").alias(c) for c in [*DECISION, *star.metrics]]
+    return rows.groupBy(*keys).agg(F.max(rank).alias("_w")).select(
+        *keys, *[F.col(f"_w.{c}").alias(c) for c in [*DECISION, *star.metrics] if c not in keys]
     )
 
 

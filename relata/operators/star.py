@@ -151,10 +151,11 @@ def unpivot_metric_year(
     wide: DataFrame,
     keys: Sequence[str],
     star: StarDefinition = DEFAULT_STAR,
-    with_ids: bool = False,
+    labels: Sequence[str] = ("metric_code",),
     only: tuple[Sequence[str] | None, Sequence[int] | None] = (None, None),
 ) -> DataFrame:
-    """One row per wide row, metric and year: keys, metric_code (or metric_id), year, value.
+    """One row per wide row, metric and year: keys, ``labels`` (of metric_id and metric_code), year,
+    value.
 
     Rows come out metric by metric within each year order of the configuration; nulls are kept
     and NaN becomes null. The variation column and any unlisted column are ignored. ``only``
@@ -177,8 +178,7 @@ def unpivot_metric_year(
         for mid, code, year, col in cells
     ]
     exploded = wide.select(*keys, F.inline(F.array(*structs)))
-    label = "metric_id" if with_ids else "metric_code"
-    return exploded.select(*keys, label, "year", "value")
+    return exploded.select(*keys, *labels, "year", "value")
 
 
 def unpivot_prev_curr(
@@ -231,7 +231,7 @@ def build_fact_table(
     """
     fact_cells(wide.columns, star)  # fail early, naming a missing column
     keyed = resolve_foreign_keys(wide, dim_location, "location")
-    facts = unpivot_metric_year(keyed, [*position, "location_id"], star, with_ids=True, only=only)
+    facts = unpivot_metric_year(keyed, [*position, "location_id"], star, ["metric_id"], only)
     return facts.select(*position, "location_id", "metric_id", "year", "value")
 
 
@@ -255,16 +255,16 @@ class Star:
     ) -> DataFrame:
         """Facts with their location's name, region and flag and their metric's code.
 
-        With ``metrics`` and/or ``years`` only those facts are returned: unpivoted from just
-        their cells when the wide rows are at hand, otherwise filtered (which prunes a
-        partitioned fact table to the matching folders).
+        With ``metrics`` and/or ``years`` only those facts are returned. Wide rows, when at hand,
+        meet their location once and are unpivoted last, from just the cells asked for. Otherwise
+        facts are filtered, which prunes a partitioned fact table to the matching folders.
         """
+        if self.wide is not None:
+            named = self.wide.join(self.dim_location, self.wide["location"] == self.dim_location["location_name"])
+            place = ["location_id", "location_name", "region", "is_national"]
+            return unpivot_metric_year(named, place, self.definition, ["metric_id", "metric_code"], (metrics, years))
         if metrics is None and years is None:
             facts = self.facts
-        elif self.wide is not None:
-            facts = build_fact_table(
-                self.wide, self.dim_location, self.definition, self.position, (metrics, years)
-            )
         else:
             cond = F.lit(True)
             if metrics is not None:

@@ -15,19 +15,20 @@ from relata.functions.text import parse_measure, strip_footnote_markers, strip_w
 from relata.sources.reports import decode_body, split_lines
 
 
-def layout_validation(
+def check_layouts(
     report_files: DataFrame,
     report_layouts: DataFrame,
     layout: ReportLayout = DEFAULT_LAYOUT,
     star: StarDefinition = DEFAULT_STAR,
 ) -> DataFrame:
-    """Deliveries whose layout does not fit: ``no_layout``, ``bad_range`` or ``no_total``.
+    """Every delivery with its layout and ``problem``: ``no_layout``, ``bad_range``, ``no_total``
+    or null when the layout fits.
 
     ``no_total`` means the block's first line does not name the total row. The first failing
-    check in that order is reported; fitting deliveries give no row.
+    check in that order counts.
     """
     layouts = report_layouts.select(
-        "source_file", "first_line", "end_line", F.lit(True).alias("_has_layout")
+        "source_file", "first_line", "end_line", "year_prev", "year_curr", F.lit(True).alias("_has_layout")
     )
     joined = report_files.join(layouts, "source_file", "left")
     lines = split_lines(decode_body(F.col("body")))
@@ -41,8 +42,53 @@ def layout_validation(
         )
         .when(~name.eqNullSafe(F.lit(star.total_label)), F.lit("no_total"))
     )
-    return joined.select("file_id", "source_file", problem.alias("problem")).where(
-        F.col("problem").isNotNull()
+    return joined.withColumn("problem", problem).drop("_has_layout")
+
+
+def layout_validation(
+    report_files: DataFrame,
+    report_layouts: DataFrame,
+    layout: ReportLayout = DEFAULT_LAYOUT,
+    star: StarDefinition = DEFAULT_STAR,
+) -> DataFrame:
+    """Deliveries whose layout does not fit, with the first failing check of
+    :func:`check_layouts`; fitting deliveries give no row."""
+    checked = check_layouts(report_files, report_layouts, layout, star)
+    return checked.select("file_id", "source_file", "problem").where(F.col("problem").isNotNull())
+
+
+def line_outcomes(checked: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """What became of every line of deliveries from :func:`check_layouts`: file_id, source_file,
+    outcome, lines.
+
+    Lines of a failing delivery all have its problem; it has one row even without lines. Lines of
+    others are ``loaded``, ``no_name`` (in the block, but the first field is empty) or
+    ``outside_block``. Everything is counted inside the delivery's own row, with no shuffle.
+    """
+    split = checked.select(
+        "file_id", "source_file", "problem", "first_line", "end_line",
+        split_lines(decode_body(F.col("body"))).alias("_lines"),
+    )
+    start = F.greatest("first_line", F.lit(0))
+    block = F.slice("_lines", start + 1, F.greatest(F.col("end_line") - start, F.lit(0)))
+    named = F.filter(block, lambda line: strip_whitespace(F.substring_index(line, layout.delimiter, 1)) != "")
+    counted = split.select(
+        "file_id", "source_file", "problem", F.size("_lines").alias("_all"),
+        F.when(F.col("problem").isNull(), F.size(block)).alias("_block"),
+        F.when(F.col("problem").isNull(), F.size(named)).alias("_named"),
+    )
+    row = lambda outcome, lines: F.struct(outcome.alias("outcome"), lines.cast("long").alias("lines"))
+    passed = F.filter(
+        F.array(
+            row(F.lit("loaded"), F.col("_named")),
+            row(F.lit("no_name"), F.col("_block") - F.col("_named")),
+            row(F.lit("outside_block"), F.col("_all") - F.col("_block")),
+        ),
+        lambda r: r.lines > 0,
+    )
+    failed = F.array(row(F.col("problem"), F.col("_all")))
+    return counted.select(
+        "file_id", "source_file", F.inline(F.when(F.col("problem").isNull(), passed).otherwise(failed))
     )
 
 

@@ -10,6 +10,7 @@ ids.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,21 +79,23 @@ def report_location_dim(
 
 
 def report_facts(
-    silver: DataFrame, dim_location: DataFrame, star: StarDefinition = DEFAULT_STAR
+    silver: DataFrame,
+    dim_location: DataFrame,
+    star: StarDefinition = DEFAULT_STAR,
+    position: Sequence[str] = ("file_id", "line_no"),
 ) -> DataFrame:
     """Facts of report silver: per row, metric and the two years of its edition.
 
-    Columns: location_id, metric_id, year, value, file_id, line_no.
+    Columns: location_id, metric_id, year, value, then ``position``.
     """
     keyed = resolve_foreign_keys(silver, dim_location, "location")
-    long = unpivot_prev_curr(keyed, ["location_id", "file_id", "line_no"], star)
+    long = unpivot_prev_curr(keyed, ["location_id", *position], star)
     return long.select(
         "location_id",
         "metric_id",
         F.col("year").cast("long").alias("year"),
         "value",
-        "file_id",
-        "line_no",
+        *position,
     )
 
 

@@ -20,8 +20,9 @@ from relata.functions.text import (
 )
 from relata.operators import deliveries as dlv
 from relata.operators import ingest, quality
-from relata.operators.validation import layout_validation, malformed_line_report, unparsed_cells
+from relata.operators.validation import malformed_line_report, unparsed_cells
 from relata.plans import pipeline
+from relata.plans.consolidated import load_checked_deliveries
 from relata.operators.star import build_location_dim
 from relata.sources.reports import block_lines, scan_text_lines
 from relata.sources.scratch import materialize, scratch_path
@@ -160,11 +161,9 @@ def report_to_silver_job(spark: SparkSession, folder: str, root: str | None = No
 
 
 def sink_parquet_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Write silver as Parquet twice to one folder (the second replaces the first); read back."""
+    """Write silver as Parquet, replacing any earlier copy under ``root``, and read it back."""
     root = root or scratch_path(spark, "silver-parquet")
-    silver = _silver(spark, folder)
-    write_parquet(silver, f"{root}/silver")
-    return write_parquet_roundtrip(silver, f"{root}/silver")
+    return write_parquet_roundtrip(_silver(spark, folder), f"{root}/silver")
 
 
 def run_report_to_star_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -217,9 +216,12 @@ def report_total_reconciliation_job(spark: SparkSession, folder: str) -> DataFra
     return quality.reconcile_report_totals(_silver(spark, folder))
 
 
-def layout_validation_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Deliveries whose layout does not fit their text, with the first failing check."""
-    return layout_validation(_files(spark, folder), _layouts(spark, folder))
+def layout_validation_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep deliveries whose layout does not fit their text out of silver; return them with the
+    first failing check."""
+    root = root or scratch_path(spark, "checked-silver")
+    load_checked_deliveries(_files(spark, folder), _layouts(spark, folder), root)
+    return spark.read.parquet(f"{root}/silver/failed_deliveries")
 
 
 def malformed_line_report_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,8 +109,8 @@ def filter_star_slice_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_year_label_job(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct fact years with their text labels."""
-    facts = star_ops.unpivot_metric_year(_wide(spark, folder), ["location"])
-    return facts.select("year").distinct().select("year", cast_year_label("year").alias("label"))
+    years = F.explode(F.array(*[F.lit(y).cast("long") for y in DEFAULT_STAR.years]))
+    return _wide(spark, folder).select(years.alias("year")).distinct().select("year", cast_year_label("year").alias("label"))
 
 
 def silver_to_star_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -243,9 +243,8 @@ def grouped_bar_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_value_labels_job(spark: SparkSession, folder: str) -> DataFrame:
     """Bar labels: rates to one decimal, totals to whole numbers, rounded half away from zero."""
-    s = supplied_star(spark, folder)
-    top = analytics.top_locations_by_metric(s.joined(["mvi_taxa"], [2025]))
-    ranked = analytics.region_totals_ranked(s.joined(["mvi_absoluto"]))
+    top = top_locations_by_metric_job(spark, folder)
+    ranked = region_totals_ranked_job(spark, folder)
     return reporting.format_value_labels(
         top, "top_rate", "state", "region", "mvi_rate_2025", 1
     ).unionByName(

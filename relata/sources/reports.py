@@ -77,8 +77,13 @@ def block_lines(
     exploded, so titles and notes never become rows. ``keep`` names extra delivery or layout
     columns to carry along (for example ``agency`` or ``year_curr``).
     """
+    return framed_lines(attach_layouts(report_files, report_layouts), keep)
+
+
+def framed_lines(framed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Block lines of deliveries that carry their own first_line and end_line (see
+    :func:`block_lines`)."""
     keep = keep or []
-    framed = attach_layouts(report_files, report_layouts)
     # Lines are computed once per body in their own projection; the slice then reads them.
     split = framed.select(
         "file_id",
