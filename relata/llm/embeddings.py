@@ -11,7 +11,9 @@ from relata.llm.components import components
 from relata.llm.tiles import tiles
 from relata.sources.scratch import materialize
 
-TREES, LEVELS, LEAF_ROWS, SPILL = 5, 16, 512, 0.24
+TREES, LEVELS, LEAF_ROWS, SPILL = 5, 24, 512, 0.24
+CUTS = [i / 4 for i in range(-6, 7)]  # where a node may be split, in projections of unit vectors
+LEAST_GAIN = 0.8  # a split must leave at most this share of the node's pairs to compare
 
 
 @cache
@@ -19,17 +21,13 @@ def directions(size: int) -> np.ndarray:
     return np.random.default_rng(size).standard_normal((size, TREES * LEVELS))
 
 
-def embedding_groups(vectors: DataFrame, cosine: float) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row of (vec_id, embedding, label).
+def tree_leaves(vectors: DataFrame) -> DataFrame:
+    """(id, node): the leaves of every tree that hold each of ``vectors`` (id, label, embedding).
 
-    Null, zero and non-finite vectors and null labels link with nothing. Trees split at the mean
-    projection; rows within ``SPILL`` of it go both ways. A leaf that stays large is compared in
-    tiles, and a pair counts only in the least leaf that holds both.
+    A node is split where the rows within ``SPILL`` of the cut, which go both ways, cost least.
+    Groups of near copies project to one spot, so cuts fall beside them; a node that no cut makes
+    smaller stays whole. Near copies are thus not multiplied from level to level.
     """
-    fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
-    same = [F.col("label"), F.col("embedding")]
-    rows = vectors.select("vec_id", *same).withColumn("fine", F.coalesce(fine & F.col("label").isNotNull(), F.lit(False)))
-    unique = materialize(rows.where("fine").groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
 
     @F.pandas_udf("array<array<double>>")
     def project(data: pd.Series) -> pd.Series:
@@ -38,18 +36,41 @@ def embedding_groups(vectors: DataFrame, cosine: float) -> DataFrame:
             return list((v / np.linalg.norm(v) @ directions(len(v))).reshape(TREES, LEVELS))
         return data.map(one)
 
-    trees = unique.select("id", "label", F.size("embedding").alias("dims"), F.posexplode(project("embedding")).alias("tree", "at"))
+    trees = vectors.select("id", "label", F.size("embedding").alias("dims"), F.posexplode(project("embedding")).alias("tree", "at"))
     trees = materialize(trees.select("id", "at", F.xxhash64("label", "dims", "tree").alias("node")), "roots")
+    idle = 0
     for level in range(LEVELS):
         value = F.col("at")[level]
-        large = trees.groupBy("node").agg(F.count("*").alias("n"), F.avg(value).alias("mid")).where(F.col("n") > LEAF_ROWS)
-        large = materialize(large.drop("n"), "splits")
-        if large.isEmpty():
+        sides = [(F.count_if(value <= cut + SPILL), F.count_if(value >= cut - SPILL)) for cut in CUTS]
+        costs = F.array(*(F.struct((a * a + b * b).alias("pairs"), F.lit(cut).alias("cut")) for (a, b), cut in zip(sides, CUTS)))
+        nodes = trees.groupBy("node").agg(F.count("*").alias("n"), F.array_min(costs).alias("best")).where(F.col("n") > LEAF_ROWS)
+        splits = materialize(nodes.select("node", F.when(F.col("best.pairs") <= LEAST_GAIN * F.col("n") * F.col("n"), F.col("best.cut")).alias("cut")), "splits")
+        if splits.isEmpty() or idle == 2:
             break
-        left = F.when(value <= F.col("mid") + SPILL, F.xxhash64("node", F.lit(0)))
-        right = F.when(value >= F.col("mid") - SPILL, F.xxhash64("node", F.lit(1)))
-        sides = F.when(F.col("mid").isNull(), F.array("node")).otherwise(F.array_compact(F.array(left, right)))
-        trees = materialize(trees.join(large, "node", "left").select("id", "at", F.explode(sides).alias("node")), "nodes")
+        splits = splits.where("cut is not null")
+        if splits.isEmpty():
+            idle += 1
+            continue
+        idle = 0
+        left = F.when(value <= F.col("cut") + SPILL, F.xxhash64("node", F.lit(0)))
+        right = F.when(value >= F.col("cut") - SPILL, F.xxhash64("node", F.lit(1)))
+        parts = F.when(F.col("cut").isNull(), F.array("node")).otherwise(F.array_compact(F.array(left, right)))
+        trees = materialize(trees.join(splits, "node", "left").select("id", "at", F.explode(parts).alias("node")), "nodes")
+    return trees.select("id", "node")
+
+
+def embedding_groups(vectors: DataFrame, cosine: float) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of (vec_id, embedding, label).
+
+    Null, zero and non-finite vectors and null labels link with nothing. A leaf that stays large is
+    compared in tiles, and a pair counts only in the least leaf that holds both.
+    """
+    fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
+    same = [F.col("label"), F.col("embedding")]
+    rows = vectors.select("vec_id", *same).withColumn("fine", F.coalesce(fine & F.col("label").isNotNull(), F.lit(False)))
+    unique = materialize(rows.where("fine").groupBy(*same).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
+
+    trees = tree_leaves(unique)
     leaves = trees.groupBy("id").agg(F.collect_set("node").alias("leaves"))
     dealt = unique.join(leaves, "id").withColumn("leaf", F.explode("leaves"))
     dealt = tiles(dealt.drop("label"), ["leaf"], "id")

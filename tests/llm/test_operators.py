@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from relata.llm.digests import digest, likeness, window_entropy
-from relata.llm.embeddings import embedding_groups
+from relata.llm.embeddings import embedding_groups, tree_leaves
 from relata.llm.language import identify_language
 from relata.llm.lines import dedup_lines
 from relata.llm.mixing import mix_sources, quotas, route
@@ -32,6 +32,19 @@ def test_embedding_links_equal_brute_force(spark):
     assert (links[:1500] <= want).all() and links.sum() >= 0.99 * want.sum()
 
 
+def test_near_copies_are_not_multiplied(spark):
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((9000, 32))
+    x[:5000] = x[0] + 0.1 * x[:5000]
+    vectors = spark.createDataFrame([(i, [float(c) for c in v], 1) for i, v in enumerate(x)], "vec_id long, embedding array<float>, label int")
+    assert tree_leaves(vectors.withColumnRenamed("vec_id", "id")).count() < 4 * 5 * len(x)
+    got = embedding_groups(vectors, 0.93).toPandas().sort_values("vec_id")
+    u = np.float32(x).astype(float)
+    u /= np.linalg.norm(u, axis=1, keepdims=True)
+    assert (got["n_links"].to_numpy() == (u @ u.T >= 0.93).sum(1) - 1).all()
+    assert (got["component_id"].to_numpy()[:5000] == 0).all()
+
+
 def test_lines_within_one_edit_go_once(spark):
     line = "a line that is long enough to count"
     rows = [(1, f"{line}\nshort"), (2, f"first\n{line}s\nshort"), (3, None), (4, line[1:]), (5, "")]
