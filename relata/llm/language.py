@@ -1,15 +1,16 @@
 """Language identification with bit-sliced Bloom filters of letter trigrams."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, SparkSession
+import regex
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 20
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+MASK_BITS = 64
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -26,62 +27,92 @@ def slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageFilters:
-    """One mask of languages per slot: a lookup ands two masks and has every language at once."""
+    """Masks of languages per slot, 64 languages each: a lookup ands two masks and has them all at once."""
 
     def __init__(self, texts: list[str], langs: list[str]):
         self.langs = sorted(set(langs))
-        if len(self.langs) > 64:
-            raise ValueError("at most 64 languages fit a mask")
-        self.masks = np.zeros(SLOTS, np.uint64)
+        self.masks = np.zeros((-(-len(self.langs) // MASK_BITS), SLOTS), np.uint64)
         if not self.langs:
             return
-        grams = [np.concatenate([trigrams(t) for t, x in zip(texts, langs) if x == lang]) for lang in self.langs]
-        known = np.unique(np.concatenate(grams))
-        share = np.stack([np.bincount(np.searchsorted(known, g), minlength=len(known)) / max(1, len(g)) for g in grams])
-        for i, row in enumerate(share):
-            for at in slots(known[(row > 0) & (row >= 0.5 * share.max(0))]):
-                self.masks[at] |= np.uint64(1 << i)
-        bits = np.arange(len(self.langs), dtype=np.uint64)
-        self.false = np.array([((self.masks >> b) & np.uint64(1)).mean() ** 2 for b in bits])
-
-    def predict(self, text: str | None) -> tuple[str, float]:
+        own = {lang: [] for lang in self.langs}
+        for text, lang in zip(texts, langs):
+            own[lang].append(trigrams(text))
+        counted = []
+        for lang in self.langs:
+            grams, times = np.unique(np.concatenate(own.pop(lang)), return_counts=True)
+            counted.append((grams, times / max(1, times.sum())))
+        known = np.unique(np.concatenate([grams for grams, _ in counted]))
+        most = np.zeros(len(known))
+        for grams, share in counted:
+            at = np.searchsorted(known, grams)
+            most[at] = np.maximum(most[at], share)
+        filled = []
+        for i, (grams, share) in enumerate(counted):
+            mask, bit = self.masks[i // MASK_BITS], np.uint64(1 << i % MASK_BITS)
+            for at in slots(grams[share >= 0.5 * most[np.searchsorted(known, grams)]]):
+                mask[at] |= bit
+            filled.append(np.count_nonzero(mask & bit) / SLOTS)
+        self.false = np.square(filled)
+
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its share among all languages' hits, and the share of trigrams that it knows."""
         grams = trigrams(text)
         if not len(grams) or not self.langs:
-            return "und", 0.0
+            return "und", 0.0, 0.0
         first, second = slots(grams)
-        found = self.masks[first] & self.masks[second]
-        hits = np.array([np.count_nonzero(found & np.uint64(1 << i)) for i in range(len(self.langs))])
-        real = np.clip((hits / len(grams) - self.false) / (1 - self.false), 0, 1)
+        hits = []
+        for mask in self.masks:
+            found = mask[first] & mask[second]
+            bits = range(min(MASK_BITS, len(self.langs) - len(hits)))
+            hits += [np.count_nonzero(found & np.uint64(1 << i)) for i in bits]
+        real = np.clip((np.array(hits) / len(grams) - self.false) / (1 - self.false), 0, 1)
         best = int(real.argmax())
-        return self.langs[best], float(real[best] / max(real.sum(), 1e-12))
+        return self.langs[best], float(real[best] / max(real.sum(), 1e-12)), float(real[best])
 
 
-def bounded_sample(labelled: DataFrame, most: int) -> list[Row]:
-    """(text, lang) of the ``most`` different labelled texts with the least hashes.
+def language_sample(labelled: DataFrame, rows: int) -> list[Row]:
+    """About ``rows`` different labelled texts, dealt evenly over the languages; rare ones give all.
 
-    Only hashes are sorted: whole texts leave the executors for the chosen rows alone.
+    Texts are chosen by hash. At most ``rows`` languages, those with the most texts, are learned.
     """
     known = labelled.where("text is not null and lang is not null")
     known = known.select("text", "lang", F.xxhash64("text", "lang").alias("hash"))
-    last = known.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    chosen = known.where(F.col("hash") <= F.lit(last).cast("long"))
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
+    texts = texts.orderBy(F.desc("texts"), "lang").limit(rows).collect()
+    if not texts:
+        return []
+    each = rows / len(texts)
+    last = [(r["lang"], min(2**63 - 1, int(2**64 * each / r["texts"]) - 2**63)) for r in texts]
+    last = F.broadcast(labelled.sparkSession.createDataFrame(last, "lang string, last long"))
+    chosen = known.join(last, "lang").where("hash <= last")
     return chosen.groupBy("hash").agg(F.first("text").alias("text"), F.first("lang").alias("lang")).collect()
 
 
-def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1000) -> DataFrame:
-    """``docs`` with lang_pred and score; ``und`` and 0 for null texts and texts without letters.
+def language_predictor(labelled: DataFrame, sample_rows: int = 1000) -> Callable[[str], Column]:
+    """A function of a text column that gives a struct of lang, score and known.
 
-    The filters are fitted on at most ``sample_rows`` rows of ``labelled`` (text, lang).
+    ``lang`` is ``und`` for null texts, texts without letters, and where ``labelled`` (text, lang)
+    names no language. ``known`` is the share of the text's trigrams that are common in ``lang``.
     """
-    rows = bounded_sample(labelled, sample_rows)
-    filters = docs.sparkSession.sparkContext.broadcast(LanguageFilters([r.text for r in rows], [r.lang for r in rows]))
+    rows = language_sample(labelled, sample_rows)
+    filters = LanguageFilters([r["text"] for r in rows], [r["lang"] for r in rows])
+    filters = labelled.sparkSession.sparkContext.broadcast(filters)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([filters.value.predict(t) for t in texts], columns=["lang", "score"])
+            yield pd.DataFrame([filters.value.predict(t) for t in texts], columns=["lang", "score", "known"])
+
+    return predict
+
 
-    found = docs.withColumn("_found", predict("text"))
+def identify_language(docs: DataFrame, labelled: DataFrame, sample_rows: int = 1000) -> DataFrame:
+    """``docs`` with lang_pred and score (columns of these names are replaced).
+
+    They are ``und`` and 0 for null texts and texts without letters. The filters are fitted on about
+    ``sample_rows`` rows of ``labelled`` (text, lang).
+    """
+    found = docs.withColumn("_found", language_predictor(labelled, sample_rows)("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found")
 
 
