@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.llm.language import identify_language
+from relata.llm.language import language_predictor
 from relata.llm.lines import dedup_lines
 from relata.llm.mixing import mix_sources
 from relata.llm.packing import pack
@@ -13,17 +13,26 @@ from relata.llm.simhash import simhash_groups
 from relata.sources.scratch import materialize
 
 
+LEAST_KNOWN = 0.2  # share of a text's trigrams that its language must know; foreign texts stay near 0
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognisable language; null texts and texts without letters go.
+    """Documents in one of the languages that ``lang`` names anywhere.
 
-    Where no row names its language, none can be learned, and every text with letters stays.
+    Null texts, texts without letters and texts in none of these languages go. Where no row names
+    its language, none can be learned, and every text with letters stays.
     """
-    known = (F.col("lang_pred") != "und") | F.col("text").rlike(r"\p{L}")
-    return identify_language(docs, docs).where(known).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("row"), language_predictor(docs)("text").alias("found"))
+    unlearned = F.lit(docs.where("text is not null and lang is not null").isEmpty()) & F.col("row.text").rlike(r"\p{L}")
+    return found.where((F.col("found.known") >= LEAST_KNOWN) | unlearned).select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Texts without repeated lines, n_chars counted again; all other columns stay as they are."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    left = dedup_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    left = left.select("doc_id", "text", *(F.col("others")[c].alias(c) for c in others))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,9 +47,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mixed = mix_sources(docs.withColumn("sources", F.array("source"))).where("taken > 0")
+    rows = docs.select("doc_id", "text", F.array("source").alias("sources"), F.struct(*docs.columns).alias("row"))
+    mixed = mix_sources(rows.withColumn("row", F.col("row").dropFields("text"))).where("taken > 0")
     times = F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))
-    return mixed.withColumn("_copy", F.explode(times)).select(docs.columns)
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return mixed.withColumn("_copy", F.explode(times)).select(columns)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
