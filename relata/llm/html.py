@@ -3,21 +3,29 @@
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|([^<]+|<)", re.I | re.S)
+from relata.llm.labelled_pages import labelled_pages
+
+# An unfinished comment, script, tag or quoted value reaches to the end of the page.
+TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^>\"'])*+)(?:>|\Z)|([^<]+|<)",
+    re.I | re.S,
+)
 INLINE = {"a", "abbr", "b", "br", "code", "em", "i", "img", "small", "span", "strong", "sub", "sup", "u", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-ASIDE = {"aside", "button", "footer", "form", "head", "header", "nav", "noscript", "select", "template"}
-CONTENT = {"html", "body", "main", "article"}
+PAGE = {"html", "body", "main", "article"}
 IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
-ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
-WORD = r"(?:ads?|advert\w*?|banner|comments?|cookie\w*?|notice|promo|share|sidebar|sponsored)"
-NOTICE = re.compile(rf"{WORD}(?:[-_]{WORD})*", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"'>]++)\s*+=\s*+(?:\"([^\"]*+)\"?|'([^']*+)'?|([^\s\"'>]++))")
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+BESIDE = "beside the marked text"
 # Open elements that a start tag ends when their own end tags were left out.
 ENDED = dict.fromkeys(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split(), {"p"}
@@ -27,85 +35,144 @@ ENDED = dict.fromkeys(
 }
 
 
-def is_notice(attributes: str) -> bool:
-    """Whether a class or the id consists of notice words only, as in ``ad`` or ``cookie-notice``."""
-    named = (a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id"))
-    return any(NOTICE.fullmatch(x) for value in named for x in value.split())
+def element_traits(name: str, attributes: str) -> frozenset[str]:
+    """What may tell whether an element holds main text: its tag and the words of its class and id."""
+    if name in PAGE:
+        return frozenset()
+    named = (a or b or c for key, a, b, c in ATTRIBUTE.findall(attributes) if key.lower() in ("class", "id"))
+    words = {"." + w.lower().removesuffix("s") for value in named for w in NAME_WORD.findall(value)}
+    return frozenset(words | {name})
 
 
-def tokens(page: str) -> list[tuple[str, str, bool]]:
-    """(kind, text, in the article element): kind is a tag, or ``word:`` and its block element.
+def tokens(page: str, known: dict[str, float] | None = None) -> Iterator[tuple[str, str, bool, frozenset[str]]]:
+    """(tag or empty, text, in the marked element, traits of all open block elements).
 
-    Text beside the content is ``word:aside``. It ends with its element, also where the end tag is
-    left out; a form around the article or main element is not beside the content.
+    The marked element is article, or main on pages without one. Only ``known`` traits are kept,
+    if given. Elements end where HTML ends them, also without their end tags.
     """
-    out, block, inside = [], "", False
-    opened, aside = [], 0  # aside: how many elements are open up to the outermost one beside the content
+    marked = next((m for m in ("article", "main") if re.search(rf"<{m}\b", page, re.I)), None)
+    around = frozenset([BESIDE] if marked else [])
+    opened: list[tuple[str, frozenset[str]]] = []
+    count = Counter()
+
+    def close_last() -> str:
+        name = opened.pop()[0]
+        count[name] -= 1
+        return name
+
     for m in TOKEN.finditer(page):
         close, name, attributes, text = m[2], (m[3] or "").lower(), m[4] or "", m[5]
-        if opened and opened[-1] == "head" and (text.strip() if text is not None else name and not close and name not in IN_HEAD):
-            opened.pop()
-        if name and close and name in opened or name == "body" and "head" in opened:
-            while opened.pop() != (name if close else "head"):
+        if opened and opened[-1][0] == "head" and (text.strip() if text is not None else name and not close and name not in IN_HEAD):
+            close_last()
+        if name and close and count[name] or name == "body" and count["head"]:
+            while close_last() != (name if close else "head"):
                 pass
         elif name and not close:
-            while opened and opened[-1] in ENDED.get(name, ()):
-                opened.pop()
-        if len(opened) < aside:
-            aside = 0
-        if text is not None:
-            out.append(("word:aside" if aside else f"word:{block}", text, inside))
-        elif name:
-            if not close and name not in VOID and name not in INLINE:
-                opened.append(name)
-                if name in ("article", "main") and aside and opened[aside - 1] == "form":
-                    aside = 0
-                if not aside and name not in CONTENT and (name in ASIDE or is_notice(attributes)):
-                    aside = len(opened)
-            if name == "article":
-                inside = not close
-            if name not in INLINE:
-                block = "" if close else name
-            out.append((name, "", inside))
-    return out
-
-
-def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Log odds of each kind of token lying in the article, from pages that mark it."""
-    inside, outside = Counter(), Counter()
+            while opened and opened[-1][0] in ENDED.get(name, ()):
+                close_last()
+        traits = opened[-1][1] if opened else around
+        if name and not close and name not in VOID and name not in INLINE:
+            own = element_traits(name, attributes)
+            own = own if known is None else own & known.keys()
+            if name in ("article", "main"):
+                # A form around the main text is the page's own.
+                traits = traits - ({"form", BESIDE} if name == marked else {"form"})
+            elif not own <= traits:
+                traits = traits | own
+            opened.append((name, traits))
+            count[name] += 1
+        if text is not None or name:
+            yield name, text or "", bool(marked and count[marked]), traits
+
+
+def learn_weights(pages: list[str], steps: int = 30, decay: float = 0.05) -> dict[str, float]:
+    """Log odds that each trait adds to a word's lying in the main text; the empty trait is any word's.
+
+    A logistic regression over the different sets of traits, each weighted by the logarithm of its
+    words, so that frequent layouts do not drown rare ones. Every set counts once more without the
+    mark, for pages that mark nothing.
+    """
+    words = defaultdict(lambda: [0, 0])
     for page in pages:
-        for kind, text, within in tokens(page):
-            (inside if within else outside)[kind] += max(1, len(text.split()))
-    return {k: math.log((inside[k] + 0.5) / (outside[k] + 0.5)) for k in inside | outside}
+        for _, text, inside, traits in tokens(page):
+            if n := len(text.split()):
+                for own in {traits, traits - {BESIDE}}:
+                    words[own][inside] += n
+    names = sorted({t for traits in words for t in traits})
+    place = {t: i + 1 for i, t in enumerate(names)}
+    x = np.zeros((len(words), len(names) + 1))
+    x[:, 0] = 1
+    for row, traits in zip(x, words):
+        row[[place[t] for t in traits]] = 1
+    outside, inside = np.array(list(words.values()), float).reshape(-1, 2).T
+    weight, share = np.log1p(outside + inside), inside / np.maximum(1, outside + inside)
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (weight * (share - p)) - decay * w
+        w += np.linalg.solve((x.T * (weight * p * (1 - p))) @ x + decay * np.eye(len(w)), slope)
+    return dict(zip(["", *names], w.tolist()))
+
+
+def scored_tokens(page: str, weights: dict[str, float]) -> list[tuple[str, str, float]]:
+    """(tag, text, score): a word scores its log odds; a block tag costs its surprise in main text.
+
+    Inside the element that marks the main text nothing counts against it: text with odds below
+    zero is empty there.
+    """
+    odds: dict[frozenset[str], float] = {}
+    out = []
+    for name, text, inside, traits in tokens(page, weights):
+        if traits not in odds:
+            odds[traits] = weights[""] + sum(weights[t] for t in traits)
+        score = odds[traits]
+        if not name:
+            text = "" if inside and score < 0 else text
+            out.append(("", text, score * len(text.split())))
+        else:
+            out.append((name, "", 0.0 if inside or name in INLINE else -math.log1p(math.exp(min(50.0, -score)))))
+    return out
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Blocks of the best contiguous run, joined by blank lines; empty for null or no content."""
-    found, best, start, total, span = tokens(page or ""), 0.0, 0, 0.0, (0, 0)
-    for i, (kind, text, _) in enumerate(found):
-        score = weights.get(kind, 1.0 if kind.startswith("word:") else -1.0)
-        total += abs(score) * len(text.split()) if kind.startswith("word:") and kind != "word:aside" else -min(1.0, abs(score))
+def best_run(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous run with the greatest sum; empty if none is above zero."""
+    best, start, total, span = 0.0, 0, 0.0, (0, 0)
+    for i, score in enumerate(scores):
+        total += score
         if total > best:
             best, span = total, (start, i + 1)
         if total <= 0:
             total, start = 0.0, i + 1
-    blocks = [""]
-    for kind, text, _ in found[slice(*span)]:
-        if kind.startswith("word:"):
-            blocks[-1] += text if kind != "word:aside" else ""
-        elif kind == "br":
-            blocks[-1] += " "
-        elif kind not in INLINE:
-            blocks.append("")
-    return "\n\n".join(t for b in blocks if (t := " ".join(html.unescape(b).split())))
+    return span
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """Blocks of the best contiguous run, joined by blank lines; empty for null or no content.
+
+    Text inside the run that scores against it, such as an advert between paragraphs, is left out.
+    """
+    found = scored_tokens(page or "", weights)
+    blocks: list[list[str]] = [[]]
+    for name, text, score in found[slice(*best_run([score for *_, score in found]))]:
+        if not name:
+            blocks[-1].append(text if score >= 0 else "")
+        elif name == "br":
+            blocks[-1].append(" ")
+        elif name not in INLINE:
+            blocks.append([])
+    return "\n\n".join(t for b in blocks if (t := " ".join(html.unescape("".join(b)).split())))
 
 
 def extract_text(pages: DataFrame, labelled: DataFrame, sample_rows: int = 500) -> DataFrame:
-    """``pages`` with text; weights come from at most ``sample_rows`` labelled pages."""
+    """``pages`` with text (a column of that name is replaced); empty for null or empty html.
+
+    Scores come from at most ``sample_rows`` rows of ``labelled`` whose article element marks the
+    main text, and from a few small pages that the library brings along.
+    """
     marked = labelled.where("html like '%<article%'").select("page_id", "html")
     last = marked.select("page_id").orderBy("page_id").limit(sample_rows).agg(F.max("page_id")).first()[0]
     rows = marked.where(F.col("page_id") <= F.lit(last)).select("html").limit(sample_rows).collect()
-    weights = learn_weights([r[0] for r in rows])
+    weights = learn_weights(labelled_pages() + [r[0] for r in rows])
 
     @F.pandas_udf("string")
     def extract(data: pd.Series) -> pd.Series:
