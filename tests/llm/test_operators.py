@@ -10,7 +10,7 @@ from relata.llm.digests import digest, likeness, window_entropy
 from relata.llm.embeddings import embedding_groups, tree_leaves
 from relata.llm.language import identify_language
 from relata.llm.lines import dedup_lines
-from relata.llm.mixing import mix_sources, quotas, route
+from relata.llm.mixing import mix_sources, route
 from relata.llm.packing import even_windows, pack
 from relata.llm.personal import LABELLED, find_personal_data
 from relata.llm.urls import RULES, judge_urls, labelled_urls
@@ -83,7 +83,6 @@ def test_many_lines_that_share_a_half_equal_brute_force(spark):
 
 
 def test_mix_reaches_quotas(spark):
-    assert quotas([10, 100], [3, 1], 3) == [30.0, 80.0]
     assert route([([0], 10), ([0, 1], 10)], [15, 15], 3) in ([15, 15], [10, 20], [20, 10])
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.array(F.concat(F.lit("s"), F.col("id") % 3)).alias("sources"))
     got = mix_sources(docs).groupBy("sources").agg(F.sum("taken"), F.first("target")).collect()
