@@ -278,7 +278,7 @@ def rank_within_region(
 ) -> DataFrame:
     """Rank each distinct (location, value) inside its region; ties share a rank."""
     pairs = _rate_pairs(joined, metric, year)
-    ranked = rank_within_groups(pairs, ["region"], [F.col("value").desc()], "rank")
+    ranked = rank_within_groups(pairs, ["region"], "value", "rank")
     return ranked.select("region", "location_name", "value", "rank")
 
 

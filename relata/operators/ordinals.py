@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from relata.sources.scratch import materialize
 
@@ -61,43 +62,44 @@ def number_rows(
 def rank_within_groups(
     df: DataFrame,
     groups: Sequence[str],
-    order: Sequence[Column],
+    value: str,
     rank_col: str,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``rank_col``: 1 plus the number of rows of the same group that sort before the row
-    on ``order``; rows that tie on ``order`` share a rank and leave a gap (SQL ``rank()``).
-
-    A window partitioned by the group alone would sort a whole group in one task. Here rows
-    are range-partitioned on (groups, order), so a large group spreads over many partitions;
-    rows equal on every key always land in the same partition, so ties never straddle a
-    boundary. Each partition ranks its own slice, and per group the row counts of earlier
-    partitions are added. Null group values form groups of their own.
+    """Add ``rank_col``: 1 plus the number of rows of the same group with a larger ``value``;
+    equal values share a rank and leave a gap (SQL ``rank()`` over the value, descending).
+
+    Rows are first counted per group and value, so any number of ties becomes one row before
+    the shuffle. These counts are range-partitioned on (group, value) and summed up: inside each
+    partition, then over the partitions before it. A large group spreads over many partitions.
+    The rows themselves only meet their rank in an equi-join, whose ranked side has one row per
+    key; adaptive execution splits a frequent key there. Null groups form groups of their own, and null
+    values rank last.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = df.columns
-    keys = [F.col(g).asc() for g in groups] + list(order)
-    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    tagged = materialize(
-        ordered.select(*names, F.spark_partition_id().alias("_part")), "ranked"
-    )
-    local_window = Window.partitionBy("_part", *groups).orderBy(*order)
-    local = tagged.select(*names, "_part", F.rank().over(local_window).alias("_local"))
-    counts = tagged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"))
-    before = (
-        Window.partitionBy(*groups)
-        .orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = counts.select(
-        F.col("_part").alias("_o_part"),
-        *[F.col(g).alias(f"_o_{g}") for g in groups],
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-    )
-    cond = local["_part"] == offsets["_o_part"]
-    for g in groups:
-        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
-    return local.join(offsets, cond, "inner").select(
-        *names, (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
-    )
+    keys = [*groups, value]
+    order = [*[F.col(g).asc() for g in groups], F.col(value).desc()]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    ordered = counts.repartitionByRange(n, *order)
+    tagged = materialize(ordered.select("*", F.spark_partition_id().alias("_part")), "counts")
+    larger = Window.partitionBy("_part", *groups).orderBy(F.col(value).desc())
+    earlier = Window.partitionBy(*groups).orderBy("_part")
+    inside = tagged.withColumn("_inside", _sum_before("_rows", larger))
+    sums = tagged.groupBy("_part", *groups).agg(F.sum("_rows").alias("_rows"))
+    offsets = sums.withColumn("_offset", _sum_before("_rows", earlier)).drop("_rows")
+    ranks = _join_null_safe(inside, offsets, ["_part", *groups])
+    ranks = ranks.select(*keys, (F.col("_offset") + F.col("_inside") + 1).cast("int").alias(rank_col))
+    return _join_null_safe(df, ranks, keys).select(*df.columns, rank_col)
+
+
+def _sum_before(column: str, window: WindowSpec) -> Column:
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys``, null equal to null, with the keys of ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys]
+    return left.join(renamed, same).drop(*[f"_right_{k}" for k in keys])

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from relata.config import DEFAULT_LAYOUT, DEFAULT_STAR, ReportLayout, StarDefinition
 from relata.functions.text import is_total
-from relata.operators.deliveries import DECISION, ROW_KEYS, as_values, delivery_rows, newest_rows
+from relata.operators.deliveries import as_values, delivery_rows, newest_rows
 from relata.operators.ingest import deliveries_without_layout, report_to_silver
 from relata.operators.star import (
     assign_surrogate_keys,
@@ -34,10 +34,10 @@ from relata.sources.scratch import materialize
 from relata.sources.sinks import (
     FACT_PARTITIONS,
     read_partitioned,
-    rebalance_for_write,
     write_csv,
     write_parquet,
 )
+from relata.sources.snapshots import merge_snapshot, read_snapshot
 
 SILVER_POSITION = ("source_file", "line_no")
 
@@ -180,27 +180,30 @@ def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # Keeping gold current
 
 
-def merge_newest_values(
+def update_newest_values(
     store: str, silver: DataFrame, star: StarDefinition = DEFAULT_STAR
 ) -> DataFrame:
-    """Merge silver rows (with agency and received_at) into the newest-value table at
-    ``store`` and return its values, one row per agency, location, metric and year.
+    """Merge silver rows (with agency and received_at) into the newest-value table at ``store``
+    and return all values of the (agency, year) pairs that ``silver`` touches.
 
-    The table is partitioned by agency and year and only ever grows: a merge appends the newest
-    line per (agency, location, year) of the new rows, and readers keep the newest line of all.
-    A merge that stops half-way therefore loses nothing, and merging the same deliveries again
-    changes no value.
+    The table holds one row per agency, location and year. Only the touched pairs are read and
+    written anew. A merge that stops half-way changes nothing, and merging the same deliveries
+    again changes no value.
     """
-    columns = [*ROW_KEYS, *DECISION, *star.metrics]
-    incoming = newest_rows(delivery_rows(silver, star), star).select(*columns)
-    (
-        rebalance_for_write(incoming, ["agency", "year"])
-        .write.mode("append")
-        .partitionBy("agency", "year")
-        .parquet(store)
+    rows = newest_rows(delivery_rows(silver, star), star)
+    return as_values(
+        merge_snapshot(store, rows, ["agency", "year"], lambda both: newest_rows(both, star)), star
     )
-    stored = silver.sparkSession.read.schema(incoming.schema).parquet(store).select(*columns)
-    return as_values(newest_rows(stored, star), star)
+
+
+def merge_newest_values(
+    store: str, silver: DataFrame, star: StarDefinition = DEFAULT_STAR
+) -> DataFrame:
+    """:func:`update_newest_values`, returning the values of the whole table, one row per agency,
+    location, metric and year."""
+    update_newest_values(store, silver, star)
+    schema = newest_rows(delivery_rows(silver, star), star).schema
+    return as_values(read_snapshot(silver.sparkSession, store, schema), star)
 
 
 def merge_location_dim(

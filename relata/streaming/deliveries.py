@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from relata.config import DEFAULT_LAYOUT, ReportLayout
-from relata.operators.deliveries import delivery_rows, region_totals_by_agency
+from relata.operators.deliveries import region_totals_by_agency
 from relata.operators.ingest import deliveries_without_layout, report_to_silver
-from relata.plans.pipeline import merge_newest_values
+from relata.plans.pipeline import update_newest_values
 from relata.sources.scratch import materialize
 from relata.sources.sinks import rebalance_for_write
 
@@ -98,22 +98,19 @@ def stream_region_totals(
     """Keep per-agency regional totals of total violent deaths current as deliveries arrive.
 
     Each micro-batch is merged into the newest-value table at ``store``; the totals of the
-    (agency, year) pairs present in the batch are then recomputed from that table and replace
-    their partitions of ``totals_path``. A newer edition replaces older values, so totals can
+    (agency, year) pairs present in the batch are then recomputed from their part of that table,
+    the only part that a batch reads, and replace their partitions of ``totals_path``. A newer edition replaces older values, so totals can
     fall.
     """
     deliveries = read_delivery_stream(spark, source, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is parsed once and written; the merge and the touched pairs read it.
+        # Parsed once and written: the merge reads it more than once.
         silver = materialize(
             report_to_silver(batch, report_layouts, layout, keep=["agency", "received_at"]),
             f"stream-batch-{batch_id}",
         )
-        newest = merge_newest_values(store, silver)
-        touched = delivery_rows(silver).select("agency", "year").distinct()
-        current = newest.join(touched, ["agency", "year"], "left_semi")
-        totals = region_totals_by_agency(current, place_regions)
+        totals = region_totals_by_agency(update_newest_values(store, silver), place_regions)
         (
             rebalance_for_write(totals, ["agency", "year"])
             .write.mode("overwrite")

@@ -49,7 +49,15 @@ def test_rank_within_hot_group_matches_brute_force(spark):
         expected[i] = 1 + sum(1 for v in same if v > value)
     for parts in (2, 8, 16):
         ranked = rank_within_groups(
-            df.repartition(7), ["region"], [F.col("value").desc()], "rank", partitions=parts
+            df.repartition(7), ["region"], "value", "rank", partitions=parts
         )
         got = {r.id: r["rank"] for r in ranked.collect()}
         assert got == expected
+
+
+def test_ties_become_one_row_before_they_are_ranked(spark):
+    tied = spark.range(200_000).selectExpr("id", "cast(null as string) region", "1.5D value")
+    other = spark.createDataFrame([(-1, None, 2.0), (-2, None, None), (-3, "a", 1.5)], "id long, region string, value double")
+    ranked = rank_within_groups(tied.union(other), ["region"], "value", "rank", partitions=4)
+    got = {(r.region, r.value, r["rank"]): r["count"] for r in ranked.groupBy("region", "value", "rank").count().collect()}
+    assert got == {(None, 1.5, 2): 200_000, (None, 2.0, 1): 1, (None, None, 200_002): 1, ("a", 1.5, 1): 1}

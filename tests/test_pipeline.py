@@ -78,16 +78,6 @@ def test_merges_are_order_independent(spark, data_root, out_dir):
     assert _rows(merged) == at_once
 
 
-def test_a_merge_removes_no_stored_file(spark, data_root, out_dir):
-    files, layouts, _ = _inputs(spark, str(data_root / "odd"))
-    silver = ingest.report_to_silver(files, layouts, keep=["agency", "received_at"])
-    store = f"{out_dir}/newest"
-    pipeline.merge_newest_values(store, silver)
-    before = set(spark.read.parquet(store).inputFiles())
-    pipeline.merge_newest_values(store, silver)
-    assert before < set(spark.read.parquet(store).inputFiles())
-
-
 def test_location_dim_upsert_keeps_ids(spark, data_root, out_dir):
     base = str(data_root / "odd")
     old = _rows(supplied.build_location_dim_job(spark, base))
