@@ -20,7 +20,13 @@ from pyspark.sql import types as T
 from relata.config import DEFAULT_LAYOUT, DEFAULT_STAR, ReportLayout, StarDefinition
 from relata.functions.text import is_total
 from relata.operators.deliveries import as_values, delivery_rows, newest_rows
-from relata.operators.ingest import deliveries_without_layout, report_to_silver
+from relata.operators.ingest import (
+    bind_positional_schema,
+    deliveries_without_layout,
+    filter_blank_key,
+    parse_block_lines,
+    report_to_silver,
+)
 from relata.operators.star import (
     assign_surrogate_keys,
     build_location_dim,
@@ -30,6 +36,8 @@ from relata.operators.star import (
     resolve_foreign_keys,
     unpivot_prev_curr,
 )
+from relata.operators.validation import unparsed_cells
+from relata.sources.reports import block_lines
 from relata.sources.scratch import materialize
 from relata.sources.sinks import (
     FACT_PARTITIONS,
@@ -70,6 +78,27 @@ def silver_stage(
     return path, counts
 
 
+def silver_with_quarantine(
+    report_files: DataFrame,
+    report_layouts: DataFrame,
+    root: str,
+    layout: ReportLayout = DEFAULT_LAYOUT,
+) -> RunResult:
+    """Write silver under ``root`` and, beside it, every measure cell that is present but no
+    number, which silver holds as null.
+
+    Both come from one reading of the bodies. A quarantined cell names its silver row by file_id
+    and line_no.
+    """
+    lines = block_lines(report_files, report_layouts, keep=["year_prev", "year_curr"])
+    lines = materialize(filter_blank_key(lines, layout), "block-lines")
+    cells = unparsed_cells(bind_positional_schema(lines, layout), layout)
+    return RunResult(root, {
+        "silver": write_parquet(parse_block_lines(lines, layout), f"{root}/silver/report_rows"),
+        "quarantined_cells": write_parquet(cells, f"{root}/silver/quarantined_cells"),
+    })
+
+
 def report_location_dim(
     silver: DataFrame, place_regions: DataFrame, star: StarDefinition = DEFAULT_STAR
 ) -> DataFrame:

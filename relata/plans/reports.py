@@ -20,7 +20,7 @@ from relata.functions.text import (
 )
 from relata.operators import deliveries as dlv
 from relata.operators import ingest, quality
-from relata.operators.validation import malformed_line_report, unparsed_cells
+from relata.operators.validation import malformed_line_report
 from relata.plans import pipeline
 from relata.plans.consolidated import load_checked_deliveries
 from relata.operators.star import build_location_dim
@@ -201,10 +201,11 @@ def location_dim_upsert_job(
 def unparsed_cell_quarantine_job(
     spark: SparkSession, folder: str, root: str | None = None
 ) -> DataFrame:
-    """Write the measure cells that are present but not numbers beside silver; read back."""
+    """Write silver and, beside it, the measure cells that are present but not numbers; return
+    these cells."""
     root = root or scratch_path(spark, "quarantine")
-    bound = ingest.bind_positional_schema(ingest.filter_blank_key(_blocks(spark, folder)))
-    return write_parquet_roundtrip(unparsed_cells(bound), f"{root}/silver/quarantined_cells")
+    pipeline.silver_with_quarantine(_files(spark, folder), _layouts(spark, folder), root)
+    return spark.read.parquet(f"{root}/silver/quarantined_cells")
 
 
 # ---------------------------------------------------------------------------------------------

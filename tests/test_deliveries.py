@@ -239,6 +239,9 @@ def test_quarantine(spark, odd, out_dir):
         for r in reports.unparsed_cell_quarantine_job(spark, base, root=out_dir).collect()
     }
     assert got == expected
+    silver = {(r.file_id, r.line_no): r for r in spark.read.parquet(f"{out_dir}/silver/report_rows").collect()}
+    assert len(silver) == reports.report_to_silver_job(spark, base).count()
+    assert all(silver[file_id, line_no][name] is None for file_id, line_no, name, _ in got)
 
 
 def test_report_total_reconciliation(spark, odd):
