@@ -15,6 +15,9 @@ from relata.functions import (
     strip_footnote_markers,
     strip_whitespace,
 )
+from relata.functions.text import nan_to_null, parse_measures
+from relata.config import NULL_TOKENS
+from relata.sources.reports import split_lines
 
 NBSP = "\u00a0"
 
@@ -120,3 +123,22 @@ def test_labels_never_use_an_exponent(spark):
         ("0.0", "0"),
         ("100000000000000000000.0", "100000000000000000000"),
     ]
+
+
+def test_cells_of_a_line_parse_like_single_cells(spark):
+    # Made up for the test: padded, missing and broken numbers.
+    cells = ["1 234", "19,5", "-3,6", "", "-", "...", "(-)", "NaN", "\t7\xa0", "　 8 \t", "1\t2", "1.234,5", "5%", "1d", "1e3", "0x1p3", "Infinity", ".5", "5.", "+4", "", "\t", "999"]
+    rows = spark.createDataFrame([(cells,), (cells[:3],), (["-"],), ([""],), (["", ""],)], "c array<string>")
+    for tokens in (NULL_TOKENS, ("999", "19,5")):
+        one = F.transform("c", lambda c: parse_measure(c, tokens))
+        all_ = F.transform(parse_measures(F.col("c"), tokens), lambda v: nan_to_null(v))
+        for row in rows.select(one.alias("one"), all_.alias("all")).collect():
+            assert row["all"] == row["one"]
+
+
+def test_lines_end_at_every_kind_of_line_end(spark):
+    # Made up for the test.
+    cases = {"": [], "\n": [""], "a": ["a"], "a\r\n": ["a"], "a\r\rb\r\n\nc\n\r": ["a", "", "b", "", "c", ""], "\n\n": ["", ""], None: None}
+    rows = spark.createDataFrame([(k, v) for k, v in cases.items()], "t string, want array<string>")
+    for row in rows.select("want", split_lines(F.col("t")).alias("got")).collect():
+        assert row["got"] == row["want"]
