@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from relata.operators import star
 from relata.plans import reports, supplied
 
 
@@ -77,3 +78,11 @@ def test_region_questions_number_no_locations(spark, folder, monkeypatch):
         supplied.cast_year_label_job,
     ):
         job(spark, folder)
+
+
+def test_facts_become_wide_rows_before_the_shuffle(spark):
+    facts = spark.createDataFrame([("a", 10, 1, 7, 2025, 1.5)], "source_file string, line_no long, location_id long, metric_id long, year long, value double")
+    places = spark.createDataFrame([(1, "Here")], "location_id long, location_name string")
+    wide = star.wide_from_facts(facts, places, star.metric_dimension(spark))
+    assert "pivotfirst" not in _plan(wide).lower()
+    assert wide.first()["mvi_taxa_2025"] == 1.5
