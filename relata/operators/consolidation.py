@@ -30,19 +30,34 @@ def newest_lines(silver: DataFrame, star: StarDefinition = DEFAULT_STAR, keys: S
     return materialize(newest_rows(rows, star, [*keys, *ROW_KEYS]), "newest-lines")
 
 
+def with_listed_names(lines: DataFrame, place_regions: DataFrame) -> DataFrame:
+    """``lines`` under the lookup's names: a name that it does not list takes the one listed name
+    that differs only in case, Unicode form or white space."""
+    variants = name_variant_match(lines, place_regions).select("location", "matched_name")
+    return lines.join(variants, "location", "left").withColumn("location", F.coalesce("matched_name", "location")).drop("matched_name")
+
+
 def consolidate(
-    lines: DataFrame, place_regions: DataFrame, star: StarDefinition = DEFAULT_STAR, keys: Sequence[str] = ()
+    lines: DataFrame, place_regions: DataFrame, star: StarDefinition = DEFAULT_STAR
 ) -> DataFrame:
     """location_name, region, year and a struct (value, agency, file_id) per metric.
 
-    ``lines`` come from :func:`newest_lines`. A name that the lookup does not list takes the one
-    listed name that differs only in case, Unicode form or white space. On these names each
-    agency's newest value counts, null included; among agencies, non-null values go first, then the
-    newest edition, arrival and file_id. ``keys`` are further columns that results are kept apart by.
+    ``lines`` come from :func:`newest_lines` and are brought under the lookup's names first.
     """
-    variants = name_variant_match(lines, place_regions).select("location", "matched_name")
-    named = lines.join(variants, "location", "left").withColumn("location", F.coalesce("matched_name", "location"))
-    newest = newest_rows(named.select(*keys, *ROW_KEYS, *DECISION, *star.metrics), star, [*keys, *ROW_KEYS])
+    return winning_values(with_listed_names(lines, place_regions), place_regions, star)
+
+
+def winning_values(
+    named: DataFrame, place_regions: DataFrame, star: StarDefinition = DEFAULT_STAR, keys: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`consolidate` for lines that have their listed names.
+
+    Each agency's newest value counts, null included; among agencies, non-null values go first, then
+    the newest edition, arrival and file_id. ``keys`` are further columns that results are kept apart
+    by. Both choices are made on one shuffle by location and year.
+    """
+    together = named.select(*keys, *ROW_KEYS, *DECISION, *star.metrics).repartition(*keys, "location", "year")
+    newest = newest_rows(together, star, [*keys, *ROW_KEYS])
 
     def winner(metric: str) -> Column:
         rank = F.struct(
@@ -158,4 +173,5 @@ def totals_as_known(
     """
     lines = newest_lines(silver, star, ["received_year"])
     known = lines.withColumn("as_of_year", F.explode(F.sequence("received_year", F.lit(last_year)))).where(F.col("as_of_year") >= first_year)
-    return region_totals(consolidate(known, place_regions, star, ["as_of_year"]), star, ["as_of_year"])
+    named = with_listed_names(known, place_regions)
+    return region_totals(winning_values(named, place_regions, star, ["as_of_year"]), star, ["as_of_year"])

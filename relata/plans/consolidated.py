@@ -20,7 +20,7 @@ from relata.operators.validation import check_layouts, line_outcomes
 from relata.functions.text import is_total
 from relata.plans.pipeline import RunResult
 from relata.sources.reports import framed_lines
-from relata.sources.scratch import scratch_path
+from relata.sources.scratch import materialize, scratch_path
 from relata.sources.sinks import FACT_PARTITIONS, write_parquet, write_parquet_roundtrip
 from relata.sources.tables import PLACE_REGIONS, REPORT_FILES, REPORT_LAYOUTS, read_table
 
@@ -41,9 +41,11 @@ def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
 def write_consolidated_star(values: DataFrame, root: str) -> RunResult:
     """Write consolidated values as dim_location, dim_metric and fct_mvi under ``root``.
 
-    Locations are numbered by name. Facts are partitioned by year and metric.
+    Locations are numbered by name. Facts are partitioned by year and metric. ``values`` are computed
+    once, for locations and facts together.
     """
     spark = values.sparkSession
+    values = materialize(values, "consolidated-values")
     places = assign_surrogate_keys(values.select("location_name", "region").distinct(), ["location_name"])
     places = places.select("location_id", "location_name", "region", is_total("location_name", DEFAULT_STAR.total_label).alias("is_national"))
     counts = {"dim_location": write_parquet(places, f"{root}/dim_location")}

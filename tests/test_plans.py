@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from relata.operators import star
+from relata.operators import consolidation, star
 from relata.plans import reports, supplied
 
 
@@ -86,3 +86,11 @@ def test_facts_become_wide_rows_before_the_shuffle(spark):
     wide = star.wide_from_facts(facts, places, star.metric_dimension(spark))
     assert "pivotfirst" not in _plan(wide).lower()
     assert wide.first()["mvi_taxa_2025"] == 1.5
+
+
+def test_agencies_meet_on_one_shuffle(spark):
+    columns = "agency string, location string, year int, edition int, received_at timestamp, file_id long, line_no long"
+    lines = spark.createDataFrame([], columns + "".join(f", {m} double" for m in star.DEFAULT_STAR.metrics))
+    regions = spark.createDataFrame([], "location_name string, region_name string, state_code string")
+    plan = _plan(consolidation.winning_values(lines, regions))
+    assert "hashpartitioning(location" in plan and "hashpartitioning(agency" not in plan
