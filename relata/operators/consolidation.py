@@ -8,6 +8,7 @@ with a maximum over a struct, which combines before the shuffle; values are unpi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,10 +169,10 @@ def totals_as_known(
     """Regional totals as known at the end of every calendar year from ``first_year`` to
     ``last_year``: as_of_year, region, year, total_mvi_deaths.
 
-    Lines are reduced per year of arrival first; only the newest of each year is then repeated for
-    the later years.
+    Lines are reduced per year of arrival and named first; only the newest of each year is then
+    repeated for the later years, with no other metric than deaths.
     """
-    lines = newest_lines(silver, star, ["received_year"])
+    star = replace(star, metrics=(DEATHS,))
+    lines = with_listed_names(newest_lines(silver, star, ["received_year"]), place_regions)
     known = lines.withColumn("as_of_year", F.explode(F.sequence("received_year", F.lit(last_year)))).where(F.col("as_of_year") >= first_year)
-    named = with_listed_names(known, place_regions)
-    return region_totals(winning_values(named, place_regions, star, ["as_of_year"]), star, ["as_of_year"])
+    return region_totals(winning_values(known, place_regions, star, ["as_of_year"]), star, ["as_of_year"])
