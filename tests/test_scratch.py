@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from relata.sources.scratch import checkpoint_root, materialize, scratch_path
+import pytest
+
+from relata.sources.scratch import checkpoint_root, discard, materialize, scratch_path
 
 
 def test_scratch_lives_under_the_configured_checkpoint_folder(spark):
@@ -19,3 +21,15 @@ def test_materialize_round_trips_rows_and_schema(spark):
     back = materialize(df, "probe")
     assert sorted(back.collect(), key=lambda r: r.n) == sorted(df.collect(), key=lambda r: r.n)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+
+
+def test_discard_removes_only_what_was_materialized(spark, tmp_path):
+    written = materialize(spark.range(5), "numbers")
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    discard(written)
+    assert spark.read.parquet(path).count() == 0
+    own = spark.read.parquet(f"{tmp_path}/own")
+    with pytest.raises(KeyError):
+        discard(own)
+    assert own.count() == 3
