@@ -294,21 +294,21 @@ def latest_rate_leaders(
     """Per agency, the k non-national locations with the highest newest value of ``metric`` in
     the latest year the agency reports it for, ties by location.
 
-    The agency's latest year is a max per agency (one row each), joined back; the ranking is
-    ``row_number() <= k`` per agency, which Spark limits to k rows per task before the shuffle,
-    so an agency holding most of the rows still sends only k rows per task.
+    Every year's leaders are ranked, and those of the agency's latest year stay: values are read
+    once. Spark limits each year of an agency to k rows per task before the shuffle, so an agency
+    holding most of the rows still sends few.
     """
     values = newest.where(
         (F.col("metric_code") == metric)
         & (F.col("location") != star.total_label)
         & F.col("value").isNotNull()
     ).select("agency", "location", "year", "value")
-    latest = values.groupBy("agency").agg(F.max("year").alias("_latest"))
-    current = values.join(latest, "agency").where(F.col("year") == F.col("_latest"))
-    w = Window.partitionBy("agency").orderBy(F.col("value").desc(), F.col("location").asc())
+    w = Window.partitionBy("agency", "year").orderBy(F.col("value").desc(), F.col("location").asc())
+    leaders = values.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k)
+    latest = F.max("year").over(Window.partitionBy("agency"))
     return (
-        current.withColumn("position", F.row_number().over(w).cast("int"))
-        .where(F.col("position") <= k)
+        leaders.withColumn("_latest", latest)
+        .where((F.col("year") == F.col("_latest")) & F.col("agency").isNotNull())
         .select("agency", "year", "position", "location", "value")
     )
 

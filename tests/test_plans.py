@@ -6,7 +6,9 @@ from __future__ import annotations
 
 import pytest
 
+from relata.config import DEFAULT_STAR
 from relata.operators import consolidation, star
+from relata.operators.deliveries import latest_rate_leaders, newest_values
 from relata.plans import reports, supplied
 
 
@@ -94,3 +96,19 @@ def test_agencies_meet_on_one_shuffle(spark):
     regions = spark.createDataFrame([], "location_name string, region_name string, state_code string")
     plan = _plan(consolidation.winning_values(lines, regions))
     assert "hashpartitioning(location" in plan and "hashpartitioning(agency" not in plan
+
+
+def _made_up_silver(spark):
+    star = DEFAULT_STAR
+    sides = [f"double(id) as {m}_{side}" for m in star.metrics for side in ("prev", "curr")]
+    return spark.range(9).selectExpr(
+        "string(id % 2) as agency", "string(id) as location", "2001 as year_prev", "2002 as year_curr",
+        "timestamp_seconds(id) as received_at", "id as file_id", "id as line_no", *sides,
+    )
+
+
+def test_latest_leaders_read_the_values_once(spark):
+    leaders = latest_rate_leaders(newest_values(_made_up_silver(spark)))
+    assert _plan(leaders).count("Range (") == 1
+    got = [(r["agency"], r["year"], r["position"], r["location"]) for r in leaders.where("position <= 2").collect()]
+    assert sorted(got) == [("0", 2002, 1, "8"), ("0", 2002, 2, "6"), ("1", 2002, 1, "7"), ("1", 2002, 2, "5")]
