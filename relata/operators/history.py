@@ -16,11 +16,13 @@ def value_history(silver: DataFrame, star: StarDefinition = DEFAULT_STAR) -> Dat
     table over the deliveries received up to t. ``silver`` must carry ``agency`` and
     ``received_at``.
 
+    Everything happens on one shuffle by agency, location and year.
     Deliveries of one instant are first reduced to the newest, so the windows see one row per
     agency, location, year and instant, with all metrics side by side. The running maximum is the
     line that counted from that instant on; a metric gets a row only where its value changed.
     """
-    instants = newest_rows(delivery_rows(silver, star), star, keys=[*ROW_KEYS, "received_at"])
+    together = delivery_rows(silver, star).repartition(*ROW_KEYS)
+    instants = newest_rows(together, star, keys=[*ROW_KEYS, "received_at"])
     by_arrival = Window.partitionBy(*ROW_KEYS).orderBy("received_at")
     rank = F.struct("edition", "received_at", "file_id", *star.metrics)
     current = instants.select(*ROW_KEYS, F.col("received_at").alias("valid_from"), F.max(rank).over(by_arrival.rowsBetween(Window.unboundedPreceding, 0)).alias("now"))

@@ -9,6 +9,7 @@ import pytest
 from relata.config import DEFAULT_STAR
 from relata.operators import consolidation, star
 from relata.operators.deliveries import latest_rate_leaders, newest_values
+from relata.operators.history import value_history
 from relata.plans import reports, supplied
 
 
@@ -112,3 +113,8 @@ def test_latest_leaders_read_the_values_once(spark):
     assert _plan(leaders).count("Range (") == 1
     got = [(r["agency"], r["year"], r["position"], r["location"]) for r in leaders.where("position <= 2").collect()]
     assert sorted(got) == [("0", 2002, 1, "8"), ("0", 2002, 2, "6"), ("1", 2002, 1, "7"), ("1", 2002, 2, "5")]
+
+
+def test_history_needs_one_shuffle(spark):
+    plan = _plan(value_history(_made_up_silver(spark)))
+    assert plan.count("Exchange hashpartitioning") == 1
