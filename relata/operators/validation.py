@@ -7,11 +7,11 @@ one join on the delivery's path; nothing is gathered per file or per agency.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relata.config import DEFAULT_LAYOUT, DEFAULT_STAR, ReportLayout, StarDefinition
-from relata.functions.text import parse_measure, strip_footnote_markers, strip_whitespace
+from relata.functions.text import computed_once, parse_measure, strip_footnote_markers, strip_whitespace
 from relata.sources.reports import decode_body, split_lines
 
 
@@ -31,18 +31,16 @@ def check_layouts(
         "source_file", "first_line", "end_line", "year_prev", "year_curr", F.lit(True).alias("_has_layout")
     )
     joined = report_files.join(layouts, "source_file", "left")
-    lines = split_lines(decode_body(F.col("body")))
-    first = F.get(lines, F.col("first_line"))
-    name = strip_footnote_markers(F.substring_index(first, layout.delimiter, 1))
-    problem = (
-        F.when(F.col("_has_layout").isNull(), F.lit("no_layout"))
-        .when(
-            (F.col("first_line") >= F.col("end_line")) | (F.col("end_line") > F.size(lines)),
-            F.lit("bad_range"),
-        )
-        .when(~name.eqNullSafe(F.lit(star.total_label)), F.lit("no_total"))
-    )
-    return joined.withColumn("problem", problem).drop("_has_layout")
+
+    def problem(lines: Column) -> Column:
+        first = F.get(lines, F.col("first_line"))
+        name = strip_footnote_markers(F.substring_index(first, layout.delimiter, 1))
+        bad_range = (F.col("first_line") >= F.col("end_line")) | (F.col("end_line") > F.size(lines))
+        return F.when(bad_range, F.lit("bad_range")).when(~name.eqNullSafe(F.lit(star.total_label)), F.lit("no_total"))
+
+    found = computed_once(split_lines(decode_body(F.col("body"))), problem)
+    found = F.when(F.col("_has_layout").isNull(), F.lit("no_layout")).otherwise(found)
+    return joined.withColumn("problem", found).drop("_has_layout")
 
 
 def layout_validation(

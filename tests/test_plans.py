@@ -10,6 +10,7 @@ from relata.config import DEFAULT_STAR
 from relata.operators import consolidation, star
 from relata.operators.deliveries import latest_rate_leaders, newest_values
 from relata.operators.history import value_history
+from relata.operators.validation import check_layouts
 from relata.plans import reports, supplied
 
 
@@ -118,3 +119,11 @@ def test_latest_leaders_read_the_values_once(spark):
 def test_history_needs_one_shuffle(spark):
     plan = _plan(value_history(_made_up_silver(spark)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_layout_check_splits_a_body_once(spark):
+    files = spark.createDataFrame([(1, "a", b"Total Nacional;1\n")], "file_id long, source_file string, body binary")
+    layouts = spark.createDataFrame([("a", 0, 1, 2001, 2002)], "source_file string, first_line int, end_line int, year_prev int, year_curr int")
+    checked = check_layouts(files, layouts).select("problem")
+    assert checked.first()["problem"] is None
+    assert _plan(checked).count("split(") == 1
