@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from relata.sources.scratch import checkpoint_root, discard, materialize, scratch_path
 
@@ -23,6 +25,16 @@ def test_materialize_round_trips_rows_and_schema(spark):
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
 
 
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    sizes = F.pandas_udf(lambda texts: pd.Series([int(texts.str.len().sum())] * len(texts)), "long")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    batches = materialize(texts.select(sizes("text").alias("chars")), "batches")
+    assert batches.count() == 3000
+    assert batches.agg(F.max("chars")).first()[0] < 8_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_discard_removes_only_what_was_materialized(spark, tmp_path):
     written = materialize(spark.range(5), "numbers")
     spark.range(3).write.parquet(f"{tmp_path}/own")
