@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP = 1024
-CACHED_WORDS = 1_500_000  # about 350 MB
+CACHED_WORDS = 300_000  # about 80 MB, held by every Python worker for as long as it lives
 MAY_SPLIT = re.compile("[İ\u0590-\U0010ffff]")  # lower-casing or composing may add marks to these
 
 
