@@ -7,6 +7,9 @@ an output root; without one they write into a new folder under the session's che
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +28,17 @@ from relata.sources.sinks import FACT_PARTITIONS, write_parquet, write_parquet_r
 from relata.sources.tables import PLACE_REGIONS, REPORT_FILES, REPORT_LAYOUTS, read_table
 
 
-def _silver(spark: SparkSession, folder: str) -> DataFrame:
+def _silver(spark: SparkSession, folder: str, metrics: Sequence[str] = DEFAULT_STAR.metrics) -> DataFrame:
     files, layouts = read_table(spark, folder, REPORT_FILES), read_table(spark, folder, REPORT_LAYOUTS)
-    return report_to_silver(files, layouts, keep=["agency", "received_at"])
+    measures = None if metrics == DEFAULT_STAR.metrics else [f"{m}_{side}" for m in metrics for side in ("prev", "curr")]
+    return report_to_silver(files, layouts, keep=["agency", "received_at"], measures=measures)
 
 
-def _consolidated(spark: SparkSession, folder: str) -> DataFrame:
-    return con.consolidate(con.newest_lines(_silver(spark, folder)), read_table(spark, folder, PLACE_REGIONS))
+def _consolidated(spark: SparkSession, folder: str, metrics: Sequence[str] = DEFAULT_STAR.metrics) -> DataFrame:
+    """All agencies' values of ``metrics``; other metrics are neither parsed nor compared."""
+    star = replace(DEFAULT_STAR, metrics=metrics)
+    lines = con.newest_lines(_silver(spark, folder, metrics), star)
+    return con.consolidate(lines, read_table(spark, folder, PLACE_REGIONS), star)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -72,30 +79,30 @@ def consolidated_star_job(spark: SparkSession, folder: str, root: str | None = N
 
 def region_totals_from_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deaths per region and year over all agencies, latest year and highest total first."""
-    totals = con.region_totals(_consolidated(spark, folder))
+    totals = con.region_totals(_consolidated(spark, folder, (con.DEATHS,)))
     return totals.orderBy(F.desc("year"), F.desc_nulls_last("total_mvi_deaths"), F.asc("region"))
 
 
 def region_rates_from_reports_job(spark: SparkSession, folder: str) -> DataFrame:
     """Deaths per 100,000 residents, region and year, weighted by residents."""
-    return con.region_rates(_consolidated(spark, folder))
+    return con.region_rates(_consolidated(spark, folder, (con.DEATHS, con.RATE)))
 
 
 def comparable_region_change_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's yearly change over the locations that report both years."""
-    return con.comparable_change(_consolidated(spark, folder))
+    return con.comparable_change(_consolidated(spark, folder, (con.DEATHS,)))
 
 
 def smoothed_location_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Location rates steadied by their number of residents."""
-    return con.smoothed_rates(_consolidated(spark, folder))
+    return con.smoothed_rates(_consolidated(spark, folder, (con.DEATHS, con.RATE)))
 
 
 def region_totals_as_known_job(spark: SparkSession, folder: str) -> DataFrame:
     """Regional totals as they were known at the end of every calendar year with deliveries."""
     arrivals = read_table(spark, folder, REPORT_FILES).agg(F.year(F.min("received_at")), F.year(F.max("received_at"))).first()
     first, last = (arrivals[0], arrivals[1]) if arrivals[0] else (0, 0)
-    return con.totals_as_known(_silver(spark, folder), read_table(spark, folder, PLACE_REGIONS), first, last)
+    return con.totals_as_known(_silver(spark, folder, (con.DEATHS,)), read_table(spark, folder, PLACE_REGIONS), first, last)
 
 
 # ---------------------------------------------------------------------------------------------
