@@ -144,7 +144,8 @@ def smoothed_rates(consolidated: DataFrame, star: StarDefinition = DEFAULT_STAR)
     Bayes estimate by moments).
     """
     places = _with_residents(consolidated, star).where((F.col("residents") > 0) & (F.col("residents") < float("inf")))
-    places = places.withColumn("own", F.col("deaths") / F.col("residents"))
+    # Written once: the means, the spread and the result all read it.
+    places = materialize(places.withColumn("own", F.col("deaths") / F.col("residents")), "location-rates")
     same = lambda a, b: a["region"].eqNullSafe(b["_region"]) & (a["year"] == b["_year"])
     keys = [F.col("region").alias("_region"), F.col("year").alias("_year")]
     means = places.groupBy(*keys).agg(

@@ -182,3 +182,8 @@ def test_audited_load_accounts_for_every_line(spark, folder, out_dir):
     keys = {(r["file_id"], r["line_no"]) for r in silver.select("file_id", "line_no").collect()}
     assert len(keys) == loaded and keys == {k for k in folder.silver if k[0] not in failed}
     assert failed == {r["file_id"] for r in rows if r["outcome"] in ("no_layout", "bad_range", "no_total")}
+
+
+def test_location_rates_are_worked_out_once(spark, data_root):
+    read = consolidated.smoothed_location_rates_job(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and all("/location-rates-" in name for name in read)
